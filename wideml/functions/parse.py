@@ -42,6 +42,18 @@ def parsed_stripped(text: Column) -> Column:
     return F.when(only_decimal_chars & (F.abs(value) < F.lit(_INF)), value)
 
 
+def strip_blanks_sql(expr: str) -> str:
+    """:func:`strip_blanks` as SQL text over the SQL expression ``expr``."""
+    return f"btrim({expr}, ' \\t')"
+
+
+def parsed_stripped_sql(expr: str) -> str:
+    """:func:`parsed_stripped` as SQL text over the SQL expression ``expr``."""
+    value = f"try_cast({expr} AS DOUBLE)"
+    return (f"CASE WHEN length(translate({expr}, '{DECIMAL_CHARS}', '')) = 0 "
+            f"AND abs({value}) < double('inf') THEN {value} END")
+
+
 def parsed_double(c: Column) -> Column:
     """The value of a strictly valid decimal cell, else null."""
     return parsed_stripped(strip_blanks(c))

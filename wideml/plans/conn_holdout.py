@@ -215,8 +215,12 @@ def _ml_holdout(
     make_estimator: Callable[[int], object],
     scale: bool = False,
     binary_attack: bool = False,
-) -> tuple[DataFrame, float]:
-    """Fit ``make_estimator(seed)`` once per run; return the run log and total seconds."""
+    on_model: Callable | None = None,
+) -> tuple[list, float]:
+    """Fit ``make_estimator(seed)`` once per run; return the run log and total seconds.
+
+    ``on_model(run, seed, model, classes)`` sees every fitted model.
+    """
     job_start = time.time()
     runs = holdout_runs(spark, tables)
     typed = typed_records(spark, tables)
@@ -238,6 +242,8 @@ def _ml_holdout(
                 start = time.time()
                 train = data.filter(is_train(F.lit(seed), F.col(conn.KEY)))
                 model = make_estimator(seed).fit(train)
+                if on_model is not None:
+                    on_model(run, seed, model, classes)
                 scored = model.transform(data).withColumn(
                     "is_train", is_train(F.lit(seed), F.col(conn.KEY)))
                 aggs = [
@@ -317,6 +323,64 @@ def anomaly_tree_holdout(spark: SparkSession, tables: str) -> DataFrame:
         rows, "run int, seed bigint, split string, accuracy double, seconds double, auc double")
 
 
+def _describe_tree(node, classes, features, depth=0, index=0, out=None):
+    """Pre-order rows of a fitted tree read from its JVM nodes."""
+    out = [] if out is None else out
+    count = int(node.impurityStats().count())
+    prediction = classes[int(node.prediction())]
+    if node.getClass().getSimpleName() == "InternalNode":
+        split = node.split()
+        threshold = float(split.threshold()) if split.getClass().getSimpleName() == \
+            "ContinuousSplit" else None
+        out.append((index, depth, "split", features[split.featureIndex()], threshold,
+                    prediction, count))
+        _describe_tree(node.leftChild(), classes, features, depth + 1, 2 * index + 1, out)
+        _describe_tree(node.rightChild(), classes, features, depth + 1, 2 * index + 2, out)
+    else:
+        out.append((index, depth, "leaf", None, None, prediction, count))
+    return out
+
+
+def tree_structure(spark: SparkSession, tables: str) -> DataFrame:
+    """Nodes of each run's fitted tree.
+
+    One row per run and node: ``node`` numbers nodes as a binary heap (root
+    0, children ``2i+1`` left and ``2i+2`` right); a split sends records with
+    ``feature <= threshold`` left. ``prediction`` is the node's majority class
+    and ``records`` the training records reaching it.
+    """
+    rows = []
+
+    def keep(run, seed, model, classes):
+        for node in _describe_tree(model._java_obj.rootNode(), classes, conn.FEATURES):
+            rows.append((run, seed, *node))
+
+    _ml_holdout(spark, tables, _tree, on_model=keep)
+    return spark.createDataFrame(
+        rows, "run int, seed bigint, node int, depth int, kind string, feature string, "
+              "threshold double, prediction string, records bigint")
+
+
+def multinomial_logistic_coefficients(spark: SparkSession, tables: str) -> DataFrame:
+    """Unpenalised multinomial weights per class and term, fitted on all valid records."""
+    typed = typed_records(spark, tables)
+    with persisted(typed):
+        classes = class_names(label_index(typed))
+        data = _assembled(typed, classes, list(conn.FEATURES))
+        model = LogisticRegression(
+            labelCol="class_index", featuresCol="features", maxIter=200, tol=1e-9,
+            regParam=0.0, family="multinomial", standardization=True).fit(data)
+    matrix = model.coefficientMatrix.toArray()
+    intercepts = model.interceptVector.toArray()
+    rows = []
+    for c, label in enumerate(classes):
+        rows.append((label, c, "intercept", float(intercepts[c])))
+        for j, f in enumerate(conn.FEATURES):
+            rows.append((label, c, f, float(matrix[c, j])))
+    return spark.createDataFrame(
+        rows, "label string, class_index int, term string, coefficient double")
+
+
 # --------------------------------------------------------------------------
 # Summaries of run logs
 

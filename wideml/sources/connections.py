@@ -8,18 +8,19 @@ cell parses strictly (see :mod:`wideml.functions.parse`) and its label,
 trimmed and lower-cased, is not empty. Invalid kept records go to a
 quarantine table naming the first failing column and its raw text.
 
-Scale: keeping one delivery is a single aggregation keyed by ``conn_id``
-(one shuffle of the raw rows, hashed on a near-unique key, so a flooding
-source host does not create a hot partition). Validation is one projection.
+Scale: keeping one delivery is one shuffle keyed by ``conn_id`` (a
+near-unique key, so a flooding source host does not create a hot partition)
+and a sort within partitions. Validation is two projections of SQL
+expressions that stay inside whole-stage code generation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wideml.functions.parse import parsed_stripped, strip_blanks
+from wideml.functions.parse import parsed_stripped_sql, strip_blanks_sql
 
 # The 41 connection features, in table order (their column names in the raw table).
 FEATURES = [
@@ -65,20 +66,26 @@ def clean_label(c: Column) -> Column:
     return F.when(F.length(text) > 0, text)
 
 
+# clean_label as SQL text over the raw ``label`` column.
+CLEAN_LABEL_SQL = (
+    "CASE WHEN length(lower(regexp_replace(label, '^\\\\s+|\\\\s+$', ''))) > 0 "
+    "THEN lower(regexp_replace(label, '^\\\\s+|\\\\s+$', '')) END"
+)
+
+
 def kept_deliveries(raw: DataFrame) -> DataFrame:
     """One row per ``conn_id``: its earliest delivery, raw text unchanged.
 
-    ``min`` over a struct orders by its fields left to right with nulls
-    first, which is exactly the tie-break order of the contract of this
-    table; it needs no window and no sort across deliveries.
+    A ``row_number`` window keyed by ``conn_id`` and ordered by the
+    tie-break columns (ascending, nulls first) keeps the first delivery:
+    one shuffle on a near-unique key and one sort, and Spark's window group
+    limit drops later deliveries before the shuffle where it can.
     """
-    order = F.struct(
-        "received_ts", "label", *FEATURES, "src_host", "event_ts"
-    )
-    first = raw.groupBy(KEY).agg(F.min(order).alias("d"))
-    return first.select(
-        KEY, "d.src_host", "d.event_ts", "d.received_ts", *[f"d.{f}" for f in FEATURES], "d.label"
+    order = Window.partitionBy(KEY).orderBy(
+        *[F.asc_nulls_first(c) for c in ("received_ts", "label", *FEATURES, "src_host", "event_ts")]
     )
+    return raw.withColumn("_delivery", F.row_number().over(order)).filter(
+        F.col("_delivery") == 1).drop("_delivery")
 
 
 def validated(kept: DataFrame) -> DataFrame:
@@ -90,22 +97,24 @@ def validated(kept: DataFrame) -> DataFrame:
     """
     # Stage 1 strips every cell once, stage 2 parses the stripped text.
     # Validity is a flat conjunction of null checks; the first failure is
-    # only worked out for quarantined rows, so the filters stay simple.
-    stripped = kept.select(
+    # only worked out for quarantined rows, so the filters stay simple. The
+    # expressions are written as SQL text: one call per column to build.
+    stripped = kept.selectExpr(
         KEY, "src_host", "event_ts", "received_ts", LABEL,
-        *[F.col(f).alias(f"raw_{f}") for f in FEATURES],
-        *[strip_blanks(F.col(f)).alias(f"txt_{f}") for f in FEATURES],
+        *[f"`{f}` AS raw_{f}" for f in FEATURES],
+        *[f"{strip_blanks_sql(f'`{f}`')} AS txt_{f}" for f in FEATURES],
     )
-    parsed = stripped.select(
+    valid = " AND ".join([f"`{f}` IS NOT NULL" for f in FEATURES] + ["clean_label IS NOT NULL"])
+    parsed = stripped.selectExpr(
         KEY, "src_host", "event_ts", "received_ts", LABEL,
         *[f"raw_{f}" for f in FEATURES],
-        *[parsed_stripped(F.col(f"txt_{f}")).alias(f) for f in FEATURES],
-        clean_label(F.col(LABEL)).alias("clean_label"),
+        *[f"{parsed_stripped_sql(f'txt_{f}')} AS `{f}`" for f in FEATURES],
+        f"{CLEAN_LABEL_SQL} AS clean_label",
     )
-    valid = F.col("clean_label").isNotNull()
-    for f in FEATURES:
-        valid = valid & F.col(f).isNotNull()
-    return parsed.withColumn("is_valid", valid)
+    # The always-true nondeterministic term keeps the optimizer from pushing
+    # filters on ``is_valid`` below the parse, which would inline and run
+    # every parse twice (once in the filter, once in the projection).
+    return parsed.selectExpr("*", f"({valid}) AND spark_partition_id() >= 0 AS is_valid")
 
 
 def typed_from_validated(checked: DataFrame) -> DataFrame:
