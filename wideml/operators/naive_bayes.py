@@ -37,7 +37,7 @@ class NaiveBayesModels:
     key_cols: list[str]
     features: list[str]
     num_classes: int
-    params: DataFrame  # key cols, log_prior array<double>, log_weight array<array<double>>
+    params: DataFrame  # key cols, _lp<c> log priors, _lw<c>_<j> log weights
     table: dict  # key tuple -> (log_prior ndarray[K], log_weight ndarray[K, d])
 
 
@@ -95,15 +95,17 @@ def fit_naive_bayes(
         log_weight[:, ~mask] = 0.0
         table[key] = (log_prior, log_weight)
 
+    # The broadcast parameter table is wide: one column per log prior and per
+    # (class, feature) weight, so that scoring is plain multiply-adds of
+    # columns that whole-stage code generation compiles compactly.
     schema = T.StructType(
         [train.schema[c] for c in key_cols]
-        + [
-            T.StructField("log_prior", T.ArrayType(T.DoubleType())),
-            T.StructField("log_weight", T.ArrayType(T.ArrayType(T.DoubleType()))),
-        ]
+        + [T.StructField(f"_lp{c}", T.DoubleType()) for c in range(num_classes)]
+        + [T.StructField(f"_lw{c}_{j}", T.DoubleType())
+           for c in range(num_classes) for j in range(d_all)]
     )
     data = [
-        (*key, [float(v) for v in lp], [[float(v) for v in row] for row in lw])
+        (*key, *[float(v) for v in lp], *[float(v) for row in lw for v in row])
         for key, (lp, lw) in table.items()
     ]
     params = literal_table(train.sparkSession, data, schema)
@@ -114,9 +116,9 @@ def class_totals(models: NaiveBayesModels) -> list[Column]:
     """Per class: ``prior + x_1 w_1 + ... + x_d w_d``, summed left to right."""
     exprs = []
     for c in range(models.num_classes):
-        total = F.col("log_prior")[c]
+        total = F.col(f"_lp{c}")
         for j, f in enumerate(models.features):
-            total = total + F.col(f).cast("double") * F.col("log_weight")[c][j]
+            total = total + F.col(f).cast("double") * F.col(f"_lw{c}_{j}")
         exprs.append(total)
     return exprs
 
@@ -129,8 +131,11 @@ def predict_naive_bayes(df: DataFrame, models: NaiveBayesModels,
     index; first maximum wins, so ties go to the lower index).
     """
     joined = df.join(models.params, on=models.key_cols, how="inner")
-    scored = joined.withColumn(raw_col, F.array(*class_totals(models)))
+    param_cols = [c for c in models.params.columns if c not in models.key_cols]
+    totals = {f"_t{c}": e for c, e in enumerate(class_totals(models))}
+    scored = joined.withColumns(totals).drop(*param_cols)
+    scored = scored.withColumn(raw_col, F.array(*[F.col(c) for c in totals])).drop(*totals)
     return scored.withColumn(
         prediction_col,
         (F.array_position(F.col(raw_col), F.array_max(F.col(raw_col))) - 1).cast("int"),
-    ).drop("log_prior", "log_weight")
+    )

@@ -34,7 +34,7 @@ from wideml.operators.label_index import class_names, label_index, with_class_in
 from wideml.operators.naive_bayes import fit_naive_bayes, predict_naive_bayes
 from wideml.operators.scaler import scale_factors, scaled
 from wideml.plans.tables import ATTACK_TYPES, CONN_RECORDS, STUDY_SEEDS, table_path
-from wideml.session import literal_table, persisted
+from wideml.session import checkpoint_dir, literal_table, persisted
 from wideml.sources import connections as conn
 from wideml.sources.seeds import HOLDOUT, runs_column, study_runs
 
@@ -51,8 +51,14 @@ RUN_LOG_SCHEMA = T.StructType(
 SPLIT_NAMES = {True: "Train", False: "Test"}
 
 
-def typed_records(spark: SparkSession, tables: str) -> DataFrame:
-    return conn.typed_connections(conn.read_conn_records(spark, table_path(tables, CONN_RECORDS)))
+def typed_records(spark: SparkSession, tables: str, materialize: bool = False) -> DataFrame:
+    """Valid connection records; ``materialize`` writes them once to the
+    checkpoint folder (cutting lineage) for plans that read them repeatedly."""
+    typed = conn.typed_connections(conn.read_conn_records(spark, table_path(tables, CONN_RECORDS)))
+    if materialize:
+        checkpoint_dir(spark)
+        typed = typed.checkpoint(eager=True)
+    return typed
 
 
 def holdout_runs(spark: SparkSession, tables: str) -> list[tuple[int, int]]:
@@ -107,7 +113,7 @@ def _naive_bayes_scored(typed: DataFrame, runs, classes, class_col="label"):
 
 def naive_bayes_predictions(spark: SparkSession, tables: str) -> DataFrame:
     """``run, seed, conn_id, label, prediction`` for each run's test records."""
-    typed = typed_records(spark, tables)
+    typed = typed_records(spark, tables, materialize=True)
     classes = class_names(label_index(typed))
     scored = _naive_bayes_scored(typed, holdout_runs(spark, tables), classes)
     return scored.filter(~F.col("is_train")).select("run", "seed", conn.KEY, "label", "prediction")
@@ -149,7 +155,7 @@ def confusion_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def class_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Per run and class: support, predicted, true positives, precision, recall, F1."""
-    typed = typed_records(spark, tables)
+    typed = typed_records(spark, tables, materialize=True)
     runs = holdout_runs(spark, tables)
     classes = class_names(label_index(typed))
     scored = _naive_bayes_scored(typed, runs, classes).filter(~F.col("is_train"))
@@ -164,7 +170,7 @@ def class_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
 def accuracy_by_service(spark: SparkSession, tables: str) -> DataFrame:
     """Test accuracy per run and parsed service code."""
-    typed = typed_records(spark, tables)
+    typed = typed_records(spark, tables, materialize=True)
     runs = holdout_runs(spark, tables)
     classes = class_names(label_index(typed))
     scored = _naive_bayes_scored(typed, runs, classes).filter(~F.col("is_train"))

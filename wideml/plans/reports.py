@@ -44,7 +44,7 @@ def conn_feature_deviations(spark: SparkSession, tables: str) -> DataFrame:
 
 def conn_scaled_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Each valid record's features times the fitted factors, as an array."""
-    typed = typed_records(spark, tables)
+    typed = typed_records(spark, tables, materialize=True)
     factors = scale_factors(typed, conn.FEATURES)
     return typed.select(
         conn.KEY, "label",

@@ -49,10 +49,16 @@ MODELS = ("LogisticRegression", "RandomForestClassifier", "NaiveBayes")
 # Inputs
 
 
-def typed_rows(spark: SparkSession, tables: str) -> DataFrame:
+def typed_rows(spark: SparkSession, tables: str, materialize: bool = False) -> DataFrame:
+    """Valid survey rows; ``materialize`` writes them once to the checkpoint
+    folder (cutting lineage) for plans that read them repeatedly."""
     codebook = sv.read_codebook(spark, table_path(tables, SURVEY_ITEMS))
     raw = sv.read_survey_responses(spark, table_path(tables, SURVEY_RESPONSES))
-    return sv.typed_survey(raw, codebook)
+    typed = sv.typed_survey(raw, codebook)
+    if materialize:
+        checkpoint_dir(spark)
+        typed = typed.checkpoint(eager=True)
+    return typed
 
 
 def quarantine_rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -138,7 +144,7 @@ def _nb_scored(typed: DataFrame, seeds, features_of, columns=None, targets=None)
 
 def naive_bayes_predictions(spark: SparkSession, tables: str) -> DataFrame:
     """Test rows of every (target, seed) cell with the prediction and log-odds score."""
-    typed = typed_rows(spark, tables)
+    typed = typed_rows(spark, tables, materialize=True)
     scored = _nb_scored(typed, seeds_of(spark, tables), sv.reduced_features)
     return scored.filter(~F.col("is_train")).select(
         "target", "seed", KEY, F.col("y").alias("actual"),
