@@ -48,6 +48,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _file_stream(spark: SparkSession, reader, source: str) -> DataFrame:
+    """A file stream over a folder or glob, or over a single file through its folder."""
+    if any(ch in source for ch in "*?["):
+        return reader.parquet(source)
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(source)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(path).isDirectory():
+        return reader.parquet(source)
+    return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
+
+
 def _seen_ids(spark: SparkSession, typed_sink: str, quarantine_sink: str, before: int):
     parts = []
     for sink in (typed_sink, quarantine_sink):
@@ -68,7 +80,7 @@ def validate_stream(spark: SparkSession, source: str, typed_sink: str, quarantin
     reader = spark.readStream.schema(conn.RAW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.parquet(source)
+    raw = _file_stream(spark, reader, source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         kept = conn.kept_deliveries(batch)
@@ -107,12 +119,13 @@ def _validated_sinks(spark: SparkSession, tables: str) -> dict[str, str]:
 def stream_typed(spark: SparkSession, tables: str) -> DataFrame:
     """Final content of the valid sink after streaming every record."""
     folders = _validated_sinks(spark, tables)
-    return spark.read.schema(TYPED_SCHEMA).parquet(folders["typed"])
+    return spark.read.schema(TYPED_SCHEMA).parquet(folders["typed"]).select(*conn.TYPED_COLUMNS)
 
 
 def stream_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     folders = _validated_sinks(spark, tables)
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(folders["quarantine"])
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(folders["quarantine"]).select(
+        *conn.QUARANTINE_COLUMNS)
 
 
 def _aggregate_stream(spark: SparkSession, typed_sink: str, aggregate, name: str) -> DataFrame:
