@@ -1,0 +1,28 @@
+"""Generic preparation steps: keyed splits, feature vectors, correct rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wideml.functions.split import is_train
+
+
+def train_test_split(df: DataFrame, seed: int, key: str) -> tuple[DataFrame, DataFrame]:
+    """Disjoint 70/30 split by a hash of ``'<seed>:<key>'``; stable under repartitioning."""
+    train = is_train(F.lit(seed), F.col(key))
+    return df.filter(train), df.filter(~train)
+
+
+def assemble(df: DataFrame, features: Sequence[str], output: str = "features") -> DataFrame:
+    """Pack numeric columns into one vector, in order; fails on a null feature."""
+    return VectorAssembler(inputCols=list(features), outputCol=output,
+                           handleInvalid="error").transform(df)
+
+
+def correct_rows(scored: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:
+    """Rows whose prediction equals the label."""
+    return scored.filter(F.col(label) == F.col(prediction))
