@@ -243,8 +243,12 @@ def logistic_cells(typed, seeds, cells=None, scale=False, features_of=None) -> l
              got.get((m, "test")), per_cell) for m, spec in enumerate(specs)]
 
 
-def forest_cells(typed, seeds, cells=None, scale=False, parallel: int = 4) -> list[tuple]:
-    """Spark ML random forests, one per cell, ``parallel`` fits at a time."""
+def forest_cells(typed, seeds, cells=None, scale=False, parallel: int = 8,
+                 on_cell=None) -> list[tuple]:
+    """Spark ML random forests, one per cell, ``parallel`` fits at a time.
+
+    ``on_cell(row)`` is called as each cell finishes (from its thread).
+    """
     features_of = _feature_names(scale)
     cells = cells or [(t, s) for t in sv.TARGETS for s in seeds]
     spark = typed.sparkSession
@@ -265,7 +269,10 @@ def forest_cells(typed, seeds, cells=None, scale=False, parallel: int = 4) -> li
         acc = {bool(r["is_train"]): r["accuracy"] for r in model.transform(rows).groupBy(
             "is_train").agg(F.avg(F.when(F.col("prediction") == F.col("label"), 1.0)
                                   .otherwise(0.0)).alias("accuracy")).collect()}
-        return ("RandomForestClassifier", target, seed, acc.get(True), acc.get(False), seconds)
+        row = ("RandomForestClassifier", target, seed, acc.get(True), acc.get(False), seconds)
+        if on_cell is not None:
+            on_cell(row)
+        return row
 
     with persisted(data):
         with ThreadPoolExecutor(max_workers=parallel) as pool:
@@ -370,9 +377,8 @@ def sweep_resume(spark: SparkSession, tables: str, state_dir: str | None = None)
                 record(logistic_cells(typed, seeds, cells=todo))
             elif model == "NaiveBayes":
                 record(naive_bayes_cells(typed, seeds, cells=set(todo)))
-            else:
-                for cell in todo:  # forests are slow: record each one as it finishes
-                    record(forest_cells(typed, seeds, cells=[cell], parallel=1))
+            else:  # forests are slow: record each one as soon as it finishes
+                forest_cells(typed, seeds, cells=todo, on_cell=lambda row: record([row]))
     cells = spark.read.schema(CELL_SCHEMA).parquet(f"{state_dir}/cells/*")
     return average_cells(cells)
 
