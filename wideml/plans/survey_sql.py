@@ -23,7 +23,8 @@ checked AS (
 ),
 first_bad AS (
   SELECT respondent_id, arg_min(item, position) AS bad_column,
-         arg_min(reason, position) AS reason, arg_min(v, position) AS bad_value
+         arg_min(reason, position) AS reason,
+         arg_min(struct_pack(v := v), position).v AS bad_value
   FROM checked WHERE reason IS NOT NULL GROUP BY respondent_id
 ),
 typed AS (
