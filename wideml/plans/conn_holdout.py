@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -222,6 +223,7 @@ def _ml_holdout(
     scale: bool = False,
     binary_attack: bool = False,
     on_model: Callable | None = None,
+    parallel: int = 4,
 ) -> tuple[list, float]:
     """Fit ``make_estimator(seed)`` once per run; return the run log and total seconds.
 
@@ -243,8 +245,8 @@ def _ml_holdout(
         data = _assembled(typed_in, classes, features).repartition(
             spark.sparkContext.defaultParallelism, conn.KEY)
         with persisted(data):
-            rows = []
-            for run, seed in runs:
+            def one_run(run_seed):
+                run, seed = run_seed
                 start = time.time()
                 train = data.filter(is_train(F.lit(seed), F.col(conn.KEY)))
                 model = make_estimator(seed).fit(train)
@@ -259,21 +261,27 @@ def _ml_holdout(
                        scored.groupBy("is_train").agg(*aggs).collect()}
                 seconds = time.time() - start
                 auc = {}
-                if binary_attack:
-                    attack = classes.index("attack") if "attack" in classes else None
-                    if attack is not None:
-                        prob = scored.withColumn(
-                            "p_attack", _vector_element(F.col("probability"), attack)
-                        ).withColumn("y_attack", (F.col("class_index") == attack).cast("int"))
-                        auc = {bool(r["is_train"]): r["auc"] for r in metrics.auc_by(
-                            prob, ["is_train"], "p_attack", "y_attack").collect()}
+                if binary_attack and "attack" in classes:
+                    attack = classes.index("attack")
+                    prob = scored.withColumn(
+                        "p_attack", _vector_element(F.col("probability"), attack)
+                    ).withColumn("y_attack", (F.col("class_index") == attack).cast("int"))
+                    auc = {bool(r["is_train"]): r["auc"] for r in metrics.auc_by(
+                        prob, ["is_train"], "p_attack", "y_attack").collect()}
+                out = []
                 for train_part in (True, False):
                     r = acc.get(train_part)
                     row = [run, seed, SPLIT_NAMES[train_part],
                            None if r is None else r["accuracy"], seconds]
                     if binary_attack:
                         row.append(auc.get(train_part))
-                    rows.append(tuple(row))
+                    out.append(tuple(row))
+                return out
+
+            # Runs are independent Spark jobs; a few at a time keep the
+            # cluster busy while each optimiser waits on its own jobs.
+            with ThreadPoolExecutor(max_workers=parallel) as pool:
+                rows = [row for part in pool.map(one_run, runs) for row in part]
     return rows, time.time() - job_start
 
 
