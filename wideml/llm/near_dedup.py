@@ -53,8 +53,9 @@ def minima(sets: list[np.ndarray]) -> np.ndarray:
     offsets = np.cumsum([0, *(len(s) for s in sets[:-1])])
     values = np.concatenate(sets)
     out = np.empty((len(sets), MINIMA), np.uint64)
-    for k, factor in enumerate(_FACTORS):
-        out[:, k] = np.minimum.reduceat(values * factor, offsets)
+    at_once = max(1, 2**17 // len(values))
+    for k in range(0, MINIMA, at_once):
+        out[:, k : k + at_once] = np.minimum.reduceat(np.outer(_FACTORS[k : k + at_once], values), offsets, axis=1).T
     return out
 
 
