@@ -1,8 +1,8 @@
 """Find benchmark items inside documents, also slightly changed ones.
 
 1. Every window of a document that is as long as an item is a candidate if
-   enough of its shingles occur in the benchmark at all. A fixed-size table of
-   shingle hashes tells; it can let too much through but never too little.
+   enough of its shingles occur in items of that length. Fixed-size tables of
+   shingle hashes tell; they can let too much through but never too little.
 2. Candidate windows get a SimHash fingerprint over their weighted shingles.
    Equal windows of different documents are looked up once. The fingerprint is
    cut into one block more than the Hamming radius, so that two fingerprints
@@ -26,7 +26,7 @@ from wideml.llm.joins import join_hot, stored
 
 SHINGLE = 5
 PERCENT = 80
-# Size of the table of benchmark shingles, in entries.
+# Each table of benchmark shingles has 2 ** TABLE_BITS places.
 TABLE_BITS = 20
 
 # Equal-sized sets at the threshold overlap by this cosine; the radius lies four deviations above the mean distance.
@@ -79,32 +79,50 @@ def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _table(rows, ["item_id", *_NAMES, "plain"], [pa.int64(), *_KINDS, pa.list_(pa.int64())])
 
 
-def _windows(docs: DataFrame, sizes: list[int], known: np.ndarray) -> DataFrame:
-    """Windows of documents whose shingles may reach the similarity with some item of their size."""
-    mask = np.uint64(len(known) - 1)
+def _entries(shingles: np.ndarray, size: int) -> np.ndarray:
+    """Table places of shingles of items with ``size`` words."""
+    return mix(shingles ^ np.uint64(size)) & np.uint64((1 << TABLE_BITS) - 1)
+
+
+def _tables(items: DataFrame) -> tuple[dict[int, list[int]], np.ndarray, np.ndarray]:
+    """Item lengths by their shingles' width, and which table places the items' shingles take, without and with length."""
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for size, plain in zip(batch.column("n_words").to_pylist(), batch.column("plain"), strict=True):
+                hashes = plain.values.to_numpy(zero_copy_only=False).view(np.uint64)
+                both = np.concatenate([_entries(hashes, 0), _entries(hashes, size) + np.uint64(1 << TABLE_BITS)])
+                yield pa.RecordBatch.from_arrays([pa.array(both.astype(np.int64))], ["place"])
+
+    known = np.zeros(2 << TABLE_BITS, bool)
+    known[[r[0] for r in items.select("n_words", "plain").mapInArrow(places, "place long").distinct().collect()]] = True
+    sizes: dict[int, list[int]] = {}
+    for (size,) in items.select("n_words").distinct().collect():
+        sizes.setdefault(min(size, SHINGLE), []).append(size)
+    return sizes, known[: 1 << TABLE_BITS], known[1 << TABLE_BITS :]
 
+
+def _windows(docs: DataFrame, sizes: dict[int, list[int]], known: np.ndarray, known_sized: np.ndarray) -> DataFrame:
+    """Windows of documents whose shingles may reach the similarity with some item of their size."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             words, rows = hash_words(batch.column("text"), lower=True), []
             ids = batch.column("doc_id").to_pylist()
-            left = np.repeat(words.offsets[1:], np.diff(words.offsets)) - np.arange(len(words.hashes))
-            sums: dict[int, tuple] = {}
-            for size in sizes:
-                width = min(size, SHINGLE)
-                if width not in sums:
-                    hashes, whole = words.windows(width)
-                    sums[width] = hashes, np.append(0, np.cumsum(known[hashes & mask] & whole))
-                hashes, seen = sums[width]
-                n = size - width + 1
-                if seen[-1] * 100 < PERCENT * n or len(left) < size:
-                    continue
-                starts = np.flatnonzero(100 * (seen[n:] - seen[:-n]) >= PERCENT * n)
-                starts = starts[left[np.minimum(starts, len(left) - 1)] >= size]
-                if len(starts):
-                    contents = words.windows(size)[0]
+            for width, lengths in sizes.items():
+                hashes, whole = words.windows(width)
+                seen = np.flatnonzero(known[_entries(hashes, 0)] & whole)
+                for size in lengths:
+                    n = size - width + 1
+                    hits = seen[known_sized[_entries(hashes[seen], size)]]
+                    if 100 * len(hits) < PERCENT * n:
+                        continue
+                    count = np.cumsum(np.bincount(hits + 1, minlength=len(hashes) + 1))
+                    starts = np.flatnonzero(100 * (count[n:] - count[:-n]) >= PERCENT * n)
                     owners = np.searchsorted(words.offsets, starts, side="right") - 1
-                    rows += [(ids[d], int(s - words.offsets[d]), *_described(contents[s], size, hashes[s : s + n]))
-                             for s, d in zip(starts, owners, strict=True)]
+                    for start, owner in zip(starts, owners, strict=True):
+                        if start + size <= words.offsets[owner + 1]:
+                            inside = hashes[start : start + n]
+                            content = mix(np.bitwise_xor.reduce(mix(inside + np.arange(n, dtype=np.uint64)), keepdims=True))[0]
+                            rows.append((ids[owner], int(start - words.offsets[owner]), *_described(content, size, inside)))
             yield _table(rows, ["doc_id", "start", *_NAMES], [pa.int64(), pa.int64(), *_KINDS])
 
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -127,12 +145,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("long"), F.col("text").cast("string"))
     items = stored(items.mapInArrow(_item_rows, f"item_id long, {_WINDOW_SCHEMA}, plain array<long>"), "items")
-    entry = F.col("plain").bitwiseAND(F.lit((1 << TABLE_BITS) - 1))
-    known = np.zeros(1 << TABLE_BITS, bool)
-    known[[r[0] for r in items.select(F.explode("plain").alias("plain")).select(entry).distinct().collect()]] = True
-    sizes = sorted(r[0] for r in items.select("n_words").distinct().collect())
-
-    windows = stored(_windows(docs, sizes, known), "windows")
+    windows = stored(_windows(docs, *_tables(items)), "windows")
     contents = stored(windows.groupBy("content").agg(*(F.first(c).alias(c) for c in _NAMES[1:])), "contents")
     block = F.explode("blocks").alias("block")
     near = contents.select("content", "n_words", "print", block).join(
