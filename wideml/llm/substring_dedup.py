@@ -104,11 +104,6 @@ def _cleaned_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             ["doc_id", "n_words", "n_removed", "text"])
 
 
-def _seen_twice(pairs: DataFrame, key: str) -> DataFrame:
-    ids = pairs.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return ids.where("first < last").select(key, "first")
-
-
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Remove every word in a window of 50 words that starts in a document with a smaller id.
 
@@ -121,9 +116,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     named = texts.where("doc_id IS NOT NULL")
     anchors = named.mapInArrow(_anchor_rows, "anchor long, doc_id long")
-    shared = join_hot(anchors, _seen_twice(anchors, "anchor").select("anchor"), "anchor")
+    # A document gives each of its anchors once, so a count tells whether others have it.
+    repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
+    shared = join_hot(anchors, repeated, "anchor")
     shared = shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
     windows = stored(named.join(shared, "doc_id").mapInArrow(_window_rows, "window long, doc_id long"), "windows")
-    known = join_hot(windows, _seen_twice(windows, "window"), "window").where("doc_id > first")
+    firsts = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    known = join_hot(windows, firsts.select("window", "first"), "window").where("doc_id > first")
     known = known.groupBy("doc_id").agg(F.collect_set("window").alias("known"))
     return texts.join(known, "doc_id", "left").mapInArrow(_cleaned_rows, "doc_id long, n_words long, n_removed long, text string")
