@@ -120,7 +120,9 @@ def captures(records: DataFrame) -> DataFrame:
     payload = F.when(F.col("type") == "response", F.expr(f"substring(block, {len(_HTTP_OK) + 1})"))
     joined = answer.join(beside("request", text), "id", "left").join(beside("metadata", metadata), "id", "left")
     target = F.regexp_extract("refers_to", "capture:(-?[0-9]+):", 1).try_cast("long")
-    return joined.select(
-        F.col("metadata.page_id").alias("page_id"), "url", "request",
-        F.struct("type", F.substring_index("digest", ":", -1).alias("digest"), target.alias("refers_to"), payload.alias("payload")).alias("response"),
-        F.struct("metadata.payload_bytes").alias("metadata"))
+    # Plain columns first: a reader of some fields then doesn't carry the payloads through the joins.
+    plain = joined.select(
+        "url", "request", "type", F.substring_index("digest", ":", -1).alias("digest"), target.alias("refers_to"), payload.alias("payload"),
+        F.col("metadata.page_id").alias("page_id"), F.col("metadata.payload_bytes").alias("payload_bytes"))
+    return plain.select("page_id", "url", "request", F.struct("type", "digest", "refers_to", "payload").alias("response"),
+                        F.struct("payload_bytes").alias("metadata"))
