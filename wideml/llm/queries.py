@@ -60,10 +60,8 @@ def archived_captures(spark: SparkSession, tables: str) -> DataFrame:
     """Pages written as WARC archives and read back, one row for each capture."""
     path = scratch_path(spark, "warc")
     warc.write_archives(read_table(spark, tables, "pages"), path)
-    found = warc.captures(warc.read_records(spark, path))
-    return found.select(
-        "page_id", F.col("metadata.payload_bytes").alias("payload_bytes"), F.col("response.digest").alias("payload_digest"),
-        F.col("response.type").alias("record_type"), F.col("response.refers_to").alias("refers_to"))
+    return warc.capture_fields(warc.read_records(spark, path)).select(
+        "page_id", "payload_bytes", F.col("digest").alias("payload_digest"), F.col("type").alias("record_type"), "refers_to")
 
 
 def quality_scores(spark: SparkSession, tables: str) -> DataFrame:

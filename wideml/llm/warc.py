@@ -99,14 +99,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInArrow(_rows, "type string, id string, concurrent_to string, url string, digest string, refers_to string, block binary")
 
 
-def captures(records: DataFrame) -> DataFrame:
-    """One nested row for each response or revisit, with its request and metadata.
-
-    Returns ``page_id``, ``url``, ``request``, ``response`` (``type``, ``digest``,
-    ``refers_to`` and, but for revisits, ``payload``) and ``metadata``
-    (``payload_bytes``). Records that repeat an identifier are one record.
-    A response without request or metadata has nulls there.
-    """
+def capture_fields(records: DataFrame) -> DataFrame:
+    """The fields of :func:`captures` as plain columns, so that a reader of some doesn't move the payloads."""
     def beside(kind: str, block: Column) -> DataFrame:
         return records.where(F.col("type") == kind).select(F.col("concurrent_to").alias("id"), block.alias(kind)).dropDuplicates(["id"])
 
@@ -120,9 +114,18 @@ def captures(records: DataFrame) -> DataFrame:
     payload = F.when(F.col("type") == "response", F.expr(f"substring(block, {len(_HTTP_OK) + 1})"))
     joined = answer.join(beside("request", text), "id", "left").join(beside("metadata", metadata), "id", "left")
     target = F.regexp_extract("refers_to", "capture:(-?[0-9]+):", 1).try_cast("long")
-    # Plain columns first: a reader of some fields then doesn't carry the payloads through the joins.
-    plain = joined.select(
+    return joined.select(
         "url", "request", "type", F.substring_index("digest", ":", -1).alias("digest"), target.alias("refers_to"), payload.alias("payload"),
         F.col("metadata.page_id").alias("page_id"), F.col("metadata.payload_bytes").alias("payload_bytes"))
-    return plain.select("page_id", "url", "request", F.struct("type", "digest", "refers_to", "payload").alias("response"),
-                        F.struct("payload_bytes").alias("metadata"))
+
+
+def captures(records: DataFrame) -> DataFrame:
+    """One nested row for each response or revisit, with its request and metadata.
+
+    Returns ``page_id``, ``url``, ``request``, ``response`` (``type``, ``digest``,
+    ``refers_to`` and, but for revisits, ``payload``) and ``metadata``
+    (``payload_bytes``). Records that repeat an identifier are one record.
+    A response without request or metadata has nulls there.
+    """
+    return capture_fields(records).select(
+        "page_id", "url", "request", F.struct("type", "digest", "refers_to", "payload").alias("response"), F.struct("payload_bytes").alias("metadata"))
