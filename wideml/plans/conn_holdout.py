@@ -22,6 +22,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LogisticRegression,
+    LogisticRegressionModel,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
@@ -35,10 +36,13 @@ from wideml.operators.label_index import class_names, label_index, with_class_in
 from wideml.operators.naive_bayes import fit_naive_bayes, predict_naive_bayes
 from wideml.operators.scaler import scale_factors, scaled
 from wideml.plans.tables import ATTACK_TYPES, CONN_RECORDS, STUDY_SEEDS, table_path
-from wideml.session import checkpoint_dir, literal_table, persisted
+from wideml.session import by_key, checkpoint_dir, literal_table, persisted
 from wideml.sources import connections as conn
 from wideml.sources.seeds import HOLDOUT, runs_column, study_runs
 
+# Far above what the fits need; reaching it is an error, not a result.
+MAX_ITERATIONS = 10_000
+
 RUN_LOG_SCHEMA = T.StructType(
     [
         T.StructField("run", T.IntegerType()),
@@ -242,14 +246,14 @@ def _ml_holdout(
         else:
             typed_in = typed
         classes = class_names(label_index(typed_in))
-        data = _assembled(typed_in, classes, features).repartition(
-            spark.sparkContext.defaultParallelism, conn.KEY)
+        data = by_key(_assembled(typed_in, classes, features), conn.KEY)
         with persisted(data):
             def one_run(run_seed):
                 run, seed = run_seed
                 start = time.time()
                 train = data.filter(is_train(F.lit(seed), F.col(conn.KEY)))
                 model = make_estimator(seed).fit(train)
+                require_converged(model)
                 if on_model is not None:
                     on_model(run, seed, model, classes)
                 scored = model.transform(data).withColumn(
@@ -290,6 +294,12 @@ def _vector_element(vec_col, index: int):
     return vector_to_array(vec_col)[index]
 
 
+def require_converged(model) -> None:
+    """Raise if a logistic model stopped at the iteration limit, short of the maximum likelihood."""
+    if isinstance(model, LogisticRegressionModel) and model.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"logistic regression did not converge in {MAX_ITERATIONS} iterations")
+
+
 def _tree(seed: int):
     return DecisionTreeClassifier(
         labelCol="class_index", featuresCol="features", impurity="gini", maxDepth=5,
@@ -305,7 +315,7 @@ def _forest(seed: int):
 
 def _logistic(seed: int):
     return LogisticRegression(
-        labelCol="class_index", featuresCol="features", maxIter=100, tol=1e-6,
+        labelCol="class_index", featuresCol="features", maxIter=MAX_ITERATIONS, tol=1e-6,
         regParam=0.0, elasticNetParam=0.0, fitIntercept=True, standardization=True,
         family="auto", threshold=0.5)
 
@@ -382,8 +392,9 @@ def multinomial_logistic_coefficients(spark: SparkSession, tables: str) -> DataF
         classes = class_names(label_index(typed))
         data = _assembled(typed, classes, list(conn.FEATURES))
         model = LogisticRegression(
-            labelCol="class_index", featuresCol="features", maxIter=200, tol=1e-9,
+            labelCol="class_index", featuresCol="features", maxIter=MAX_ITERATIONS, tol=1e-9,
             regParam=0.0, family="multinomial", standardization=True).fit(data)
+    require_converged(model)
     matrix = model.coefficientMatrix.toArray()
     intercepts = model.interceptVector.toArray()
     rows = []

@@ -35,7 +35,7 @@ from wideml.operators.moments import moments_by_group, principal_components
 from wideml.operators.naive_bayes import fit_naive_bayes, predict_naive_bayes
 from wideml.operators.scaler import scale_factors
 from wideml.plans.tables import STUDY_SEEDS, SURVEY_ITEMS, SURVEY_RESPONSES, table_path
-from wideml.session import checkpoint_dir, persisted
+from wideml.session import by_key, checkpoint_dir, persisted, state_path
 from wideml.sources import survey as sv
 from wideml.sources.seeds import sweep_seeds
 
@@ -252,7 +252,7 @@ def forest_cells(typed, seeds, cells=None, scale=False, parallel: int = 8,
     features_of = _feature_names(scale)
     cells = cells or [(t, s) for t in sv.TARGETS for s in seeds]
     spark = typed.sparkSession
-    data = typed.repartition(spark.sparkContext.defaultParallelism, KEY)
+    data = by_key(typed, KEY)
 
     def one(cell):
         target, seed = cell
@@ -349,13 +349,13 @@ def sweep_resume(spark: SparkSession, tables: str, state_dir: str | None = None)
     """The three-model comparison as a restartable job.
 
     Each finished (model, target, seed) cell is written to its own folder
-    under ``state_dir`` (default: a folder under the session's checkpoint
-    directory named after the inputs). A rerun reads the recorded cells,
+    under ``state_dir`` (default: a folder in ``spark.checkpoint.dir``
+    named after the inputs, which later sessions find). A rerun reads the recorded cells,
     fits only the missing ones and averages all 126. Writing a cell
     overwrites its own folder, so a cell is never recorded twice.
     """
     if state_dir is None:
-        state_dir = f"{checkpoint_dir(spark).rstrip('/')}/survey-sweep-{_input_fingerprint(spark, tables)}"
+        state_dir = state_path(spark, f"survey-sweep-{_input_fingerprint(spark, tables)}")
     typed = typed_rows(spark, tables)
     seeds = seeds_of(spark, tables)
     all_cells = [(m, t, s) for m in MODELS for t in sv.TARGETS for s in seeds]

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 # broadcast to every task; beyond it the join is left to the planner.
 BROADCAST_ROW_LIMIT = 100_000
 
+# How ``by_key`` cuts a table.
+MIN_PARTITIONS = 8
+PARTITION_ROWS = 200_000
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session.
@@ -47,6 +51,25 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex}"
 
 
+def state_path(spark: SparkSession, name: str) -> str:
+    """A path for progress that a later session must find again.
+
+    Spark gives each session its own folder below ``spark.checkpoint.dir``;
+    this one lies beside them. Without the setting it lasts for the session.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/{name}"
+
+
+def by_key(df: DataFrame, key: str) -> DataFrame:
+    """Spread ``df`` over partitions in an order that depends on its rows alone.
+
+    Random forests draw their samples by partition and row order, so neither
+    may follow the number of cores.
+    """
+    return df.repartition(MIN_PARTITIONS + df.count() // PARTITION_ROWS, key).sortWithinPartitions(key)
+
+
 @contextlib.contextmanager
 def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
     """Persist ``df`` for the duration of a block and release it afterwards.
@@ -61,15 +84,6 @@ def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK)
         df.unpersist()
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it is small.
-
-    The count runs on an already small, aggregated side table. Larger tables
-    are returned unchanged so that the planner picks a shuffle join.
-    """
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def literal_table(spark: SparkSession, rows, schema) -> DataFrame:
     """A small table built from driver-side rows of known size, for broadcast."""
     rows = list(rows)

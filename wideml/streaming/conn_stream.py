@@ -64,7 +64,8 @@ def _seen_ids(spark: SparkSession, typed_sink: str, quarantine_sink: str, before
     parts = []
     for sink in (typed_sink, quarantine_sink):
         if _exists(spark, sink):
-            ids = spark.read.parquet(sink).filter(F.col("batch") < before).select(conn.KEY)
+            # Declared, because a stop in the first write leaves no file to infer it from.
+            ids = spark.read.schema(f"{conn.KEY} bigint, batch int").parquet(sink).filter(F.col("batch") < before).select(conn.KEY)
             parts.append(ids)
     if not parts:
         return None
