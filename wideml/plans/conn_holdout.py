@@ -227,7 +227,7 @@ def _ml_holdout(
     scale: bool = False,
     binary_attack: bool = False,
     on_model: Callable | None = None,
-    parallel: int = 4,
+    parallel: int = 8,
 ) -> tuple[list, float]:
     """Fit ``make_estimator(seed)`` once per run; return the run log and total seconds.
 
@@ -390,9 +390,9 @@ def multinomial_logistic_coefficients(spark: SparkSession, tables: str) -> DataF
     typed = typed_records(spark, tables)
     with persisted(typed):
         classes = class_names(label_index(typed))
-        data = _assembled(typed, classes, list(conn.FEATURES))
+        data = by_key(_assembled(typed, classes, list(conn.FEATURES)), conn.KEY)
         model = LogisticRegression(
-            labelCol="class_index", featuresCol="features", maxIter=MAX_ITERATIONS, tol=1e-9,
+            labelCol="class_index", featuresCol="features", maxIter=MAX_ITERATIONS, tol=1e-6,
             regParam=0.0, family="multinomial", standardization=True).fit(data)
     require_converged(model)
     matrix = model.coefficientMatrix.toArray()

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 100_000
 
 # How ``by_key`` cuts a table.
-MIN_PARTITIONS = 8
-PARTITION_ROWS = 200_000
+MIN_PARTITIONS = 1
+PARTITION_ROWS = 50_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
