@@ -52,10 +52,10 @@ def test_leaks_are_found_if_similar_enough(spark, odd, none):
 def test_pieces_round_trip_and_lattices_agree(spark, odd, none):
     model = pieces.default_model(os.environ["TOKENIZER_DIR"])
     table = pieces.load_pieces(model)
-    lattice = (pieces.prefix_table(table), table.byte_score, table.bytes)
+    lattice = (pieces.ending_table(table), table.byte_score, table.bytes)
     words = spark.createDataFrame([(w,) for w in (" the", " naïve", "🙂x", " unheard-of", "  a", "▁")], "word string")
-    for r in pieces.encode_words(words, table).collect():
-        assert r.pieces == pieces.best_path(r.word, *lattice)
+    rows = sorted(pieces.encode_words(words, table).collect())
+    assert [r.pieces for r in rows] == list(pieces.best_paths([r.word for r in rows], *lattice))
     got = pieces.decode(pieces.encode(odd, model), model)
     assert got.columns == [*(c for c in odd.columns if c != "pieces"), "pieces", "decoded"]
     rows = got.collect()
@@ -64,7 +64,7 @@ def test_pieces_round_trip_and_lattices_agree(spark, odd, none):
 
 
 def test_best_path_beats_every_other_segmentation():
-    table = {"a": (-3.0, 1), "ab": (-2.0, 2), "b": (-3.0, 3), "c": (-1.0, 4), "bc": (-2.5, 5), "abc": None}
+    table = {"a": (-3.0, 1), "ab": (-2.0, 2), "b": (-3.0, 3), "c": (-1.0, 4), "bc": (-2.5, 5)}
 
     def every(word):
         return [[]] if not word else [[k, *rest] for k in range(1, len(word) + 1) if table.get(word[:k]) for rest in every(word[k:])]
@@ -75,7 +75,8 @@ def test_best_path_beats_every_other_segmentation():
             total, word = total + table[word[:k]][0], word[k:]
         return total
 
-    word = "abcab"
-    texts = {n: t for t, p in table.items() if p for n in [p[1]]}
-    found = [len(texts[n]) for n in pieces.best_path(word, table, -99.0, tuple(range(256)))]
-    assert score(word, found) == max(score(word, cuts) for cuts in every(word))
+    words = ["abcab", "abcb", "abc", "cab", "cabcab", "cabcab"]
+    texts = {n: t for t, (_, n) in table.items()}
+    for word, path in zip(words, pieces.best_paths(words, table, -99.0, tuple(range(256))), strict=True):
+        assert "".join(texts[n] for n in path) == word
+        assert score(word, [len(texts[n]) for n in path]) == max(score(word, cuts) for cuts in every(word))
