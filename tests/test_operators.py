@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from wideml.operators import metrics
 from wideml.operators.chi_square import chi2_survival, chi_square_tests
-from wideml.operators.moments import moments_by_group, principal_components
+from wideml.operators.moments import FAN_IN, moments_by_group, principal_components
 from wideml.operators.naive_bayes import fit_naive_bayes, predict_naive_bayes
 
 
@@ -119,3 +119,14 @@ def test_chi_square_constant_feature(spark):
                                "key string, value double, cls int, observed long")
     r = chi_square_tests(df, ["key"]).collect()[0]
     assert r["dof"] == 0 and r["statistic"] is None and r["p_value"] is None
+
+
+def test_moments_merge_over_many_tasks(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(1000, 1, (600, 2))
+    rows = [(str(k % 3), float(a), float(b)) for k, (a, b) in enumerate(x)]
+    got = moments_by_group(spark.createDataFrame(rows, "g string, a double, b double").repartition(FAN_IN + 6), ["a", "b"], "g")
+    for k in range(3):
+        part = x[k::3]
+        assert got[str(k)].n == len(part)
+        assert np.allclose(got[str(k)].mean, part.mean(axis=0)) and np.allclose(got[str(k)].covariance(), np.cov(part.T))

@@ -1,11 +1,13 @@
 """Covariance and correlation matrices from one distributed pass.
 
 Each task accumulates, per group, the row count, the column sums and the
-cross-product matrix of its rows with numpy (``mapInPandas``); a grouped
-reduction adds the partial results, so only ``groups x d x d`` numbers ever
-reach the driver. Columns are shifted by a per-group reference value before
-accumulating (the first row seen), which keeps the centred cross products
-accurate when means are large compared with deviations.
+cross-product matrix of its rows with numpy (``mapInPandas``). The partial
+results are added in two steps, first those of ``FAN_IN`` neighbouring tasks
+and then their sums, so no task receives one from every partition, and only
+``groups x d x d`` numbers ever reach the driver. Columns are shifted by a
+per-group reference value before accumulating (the first row seen), which
+keeps the centred cross products accurate when means are large compared with
+deviations.
 """
 
 from __future__ import annotations
@@ -19,6 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Tasks whose partial results are added together first.
+FAN_IN = 64
+
 _SCHEMA = T.StructType(
     [
         T.StructField("grp", T.StringType()),
@@ -75,7 +80,7 @@ def moments_by_group(df: DataFrame, columns: Sequence[str], group_col: str | Non
                 a[3] += xs.T @ xs
         rows = [{"grp": g, "n": a[0], "shift": a[1].tolist(), "sums": a[2].tolist(),
                  "cross": a[3].ravel().tolist()} for g, a in acc.items()]
-        yield pd.DataFrame(rows, columns=["grp", "n", "shift", "sums", "cross"])
+        yield pd.DataFrame(rows, columns=_SCHEMA.names)
 
     def merge(pdf: pd.DataFrame) -> pd.DataFrame:
         # Move every partial result to the first one's shift, then add.
@@ -93,8 +98,10 @@ def moments_by_group(df: DataFrame, columns: Sequence[str], group_col: str | Non
                              "sums": [s_tot.tolist()], "cross": [c_tot.ravel().tolist()]})
 
     partials = base.mapInPandas(run, _SCHEMA)
+    near = partials.withColumn("_near", F.floor(F.spark_partition_id() / FAN_IN))
+    merged = near.groupBy("grp", "_near").applyInPandas(merge, _SCHEMA)
     out = {}
-    for r in partials.groupBy("grp").applyInPandas(merge, _SCHEMA).collect():
+    for r in merged.groupBy("grp").applyInPandas(merge, _SCHEMA).collect():
         n = r["n"]
         shift = np.array(r["shift"])
         s = np.array(r["sums"])
