@@ -41,6 +41,19 @@ def test_boilerplate_needs_many_sites_and_copies_stay_whole(spark):
     assert got[207] == ("The whole text is\ncopied everywhere", 0)
 
 
+def test_short_pages_lose_boilerplate_unless_they_are_copies(spark):
+    menu = "Home, news, weather, sport and all the other sections"
+    rows = [(k, f"{menu}\nOwn line {k}", f"site{k}") for k in range(12)]
+    rows += [(100 + k, f"{menu}\nOn two sites", f"site{k}") for k in range(2)]
+    rows += [(200 + k, f"{menu}\nOn two pages of a site", "site1") for k in range(2)]
+    rows += [(300, f"{menu}\n\n", "site1")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: (r.text, r.n_lines_removed) for r in remove_boilerplate(table).collect()}
+    assert got == (
+        {k: (f"Own line {k}", 1) for k in range(12)} | {100 + k: (f"{menu}\nOn two sites", 0) for k in range(2)}
+        | {200 + k: ("On two pages of a site", 1) for k in range(2)} | {300: (f"{menu}\n\n", 0)})
+
+
 def test_lines_of_odd_rows(odd, none):
     got = remove_boilerplate(odd)
     assert got.columns == [*odd.columns, "n_lines_removed"]

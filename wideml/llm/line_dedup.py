@@ -27,6 +27,11 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
+def _whole(text: Column) -> Column:
+    """Key of a whole text, which differs from that of a line with the same characters."""
+    return F.xxhash64(F.lit("whole"), text)
+
+
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     """Keys of the ``lines`` (``line``, ``site``) found on ``min_sites`` sites or more."""
     error = max(1, math.ceil(5 * 1.04 / math.sqrt(2**SKETCH_BITS) * min_sites))
@@ -46,29 +51,33 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 1
 
     Lines are compared without surrounding spaces; blank lines always stay.
     Returns all columns of ``docs`` with the cleaned ``text``, and
-    ``n_lines_removed``. A document that would lose more than ``max_share`` of
-    its characters is a copy of a document on other sites rather than one with
-    boilerplate in it: it stays whole, for document deduplication to judge.
+    ``n_lines_removed``. Copies of documents on other sites stay whole, for
+    document deduplication to judge. A document is one if nothing but blank
+    lines would remain of it, or if it would lose more than ``max_share`` of its
+    characters and another site has the same whole text.
 
     A null text stays null, and rows without a ``doc_id`` stay as they are.
     Lines of rows without a site count for no site. Rows that repeat a
-    ``doc_id`` are cleaned alike.
+    ``doc_id`` lose the same lines.
     """
     source = docs.select(F.col("doc_id").alias("_doc"), F.col(site).cast("string").alias("site"), F.col("text").alias("_text"))
     every = source.select("_doc", "site", F.explode(F.filter(_lines(F.col("_text")), lambda x: F.trim(x) != "")).alias("line"))
     every = every.select("_doc", "site", _key(F.col("line")).alias("line"))
-    boilerplate = stored(widespread_lines(every.select("line", "site"), min_sites), "boilerplate")
+    texts = source.select("_doc", "site", _whole(F.col("_text")).alias("line"))
+    copied = texts.groupBy("line").agg(F.min("site").alias("first"), F.max("site").alias("last")).where("first < last").select("line")
+    shared = stored(widespread_lines(every.select("line", "site"), min_sites).union(copied), "shared")
     found = (
-        join_hot(every.where("_doc IS NOT NULL").select("_doc", "line"), boilerplate, "line")
-        .groupBy("_doc").agg(F.collect_set("line").alias("_drop"))
+        join_hot(every.select("_doc", "line").union(texts.select("_doc", "line")).where("_doc IS NOT NULL"), shared, "line")
+        .groupBy("_doc").agg(F.collect_set("line").alias("_shared"))
     )
     joined = docs.join(found, docs["doc_id"] == found["_doc"], "left").drop("_doc")
-    kept = F.filter(_lines(F.col("text")), lambda x: (F.trim(x) == "") | ~F.array_contains("_drop", _key(x)))
-    cleaned = joined.withColumn("_kept", F.when(F.col("_drop").isNotNull(), kept))
-    partial = F.length(F.array_join("_kept", "\n")) >= (1 - max_share) * F.length("text")
-    removed = F.when(partial, F.size(_lines(F.col("text"))) - F.size("_kept")).otherwise(0)
+    kept = F.filter(_lines(F.col("text")), lambda x: (F.trim(x) == "") | ~F.array_contains("_shared", _key(x)))
+    cleaned = joined.withColumn("_kept", F.when(F.col("_shared").isNotNull(), kept))
+    mostly_shared = F.length(F.array_join("_kept", "\n")) < (1 - max_share) * F.length("text")
+    copy = ~F.exists("_kept", lambda x: F.trim(x) != "") | (mostly_shared & F.array_contains("_shared", _whole(F.col("text"))))
+    removed = F.when(~copy, F.size(_lines(F.col("text"))) - F.size("_kept")).otherwise(0)
     return (
         cleaned.withColumn("n_lines_removed", removed.cast("long"))
-        .withColumn("text", F.when(partial, F.array_join("_kept", "\n")).otherwise(F.col("text")))
-        .drop("_drop", "_kept")
+        .withColumn("text", F.when(~copy, F.array_join("_kept", "\n")).otherwise(F.col("text")))
+        .drop("_shared", "_kept")
     )
