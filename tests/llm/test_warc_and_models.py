@@ -4,8 +4,9 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from wideml.llm import warc
+from wideml.llm import queries, warc
 from wideml.llm.quality_model import score_quality
 from wideml.llm.toxicity import INPUTS, WINDOW, Network, score_toxicity
 from wideml.session import scratch_path
@@ -26,6 +27,22 @@ def test_archives_round_trip(spark):
     assert {got[i].response.type for i in (2, 3, 4, 5)} == {"response"} and got[3].url == "http://a/3"
 
 
+def test_damaged_payloads_show(spark, tmp_path, monkeypatch):
+    long = "x" * 2000
+    pages = spark.createDataFrame([(1, "http://a/1", long), (2, "http://a/2", long), (3, "http://a/3", "")], "page_id long, url string, html string")
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    read = warc.read_records
+
+    def damaged(*args):
+        """Records with a byte added to each response, which is made up for the test."""
+        return read(*args).withColumn("block", F.expr("CASE WHEN type = 'response' THEN concat(block, X'21') ELSE block END"))
+
+    monkeypatch.setattr(warc, "read_records", damaged)
+    got = {r.page_id: (r.payload_bytes, r.payload_digest) for r in queries.archived_captures(spark, str(tmp_path)).collect()}
+    texts = {1: long, 2: long + "!", 3: "!"}  # the first page is a revisit
+    assert got == {i: (len(t), hashlib.sha1(t.encode()).hexdigest()) for i, t in texts.items()}
+
+
 def test_empty_archive(spark):
     path = scratch_path(spark, "warc")
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)

@@ -61,7 +61,7 @@ def archived_captures(spark: SparkSession, tables: str) -> DataFrame:
     path = scratch_path(spark, "warc")
     warc.write_archives(read_table(spark, tables, "pages"), path)
     return warc.capture_fields(warc.read_records(spark, path)).select(
-        "page_id", "payload_bytes", F.col("digest").alias("payload_digest"), F.col("type").alias("record_type"), "refers_to")
+        "page_id", F.col("read_bytes").alias("payload_bytes"), F.col("read_digest").alias("payload_digest"), F.col("type").alias("record_type"), "refers_to")
 
 
 def quality_scores(spark: SparkSession, tables: str) -> DataFrame:

@@ -100,7 +100,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def capture_fields(records: DataFrame) -> DataFrame:
-    """The fields of :func:`captures` as plain columns, so that a reader of some doesn't move the payloads."""
+    """The fields of :func:`captures` as plain columns, so that a reader of some doesn't move the payloads.
+
+    ``digest`` and ``payload_bytes`` are those that the archive states.
+    ``read_digest`` and ``read_bytes`` are computed from the payload itself;
+    revisits, which hold none, have the stated ones there.
+    """
     def beside(kind: str, block: Column) -> DataFrame:
         return records.where(F.col("type") == kind).select(F.col("concurrent_to").alias("id"), block.alias(kind)).dropDuplicates(["id"])
 
@@ -110,13 +115,16 @@ def capture_fields(records: DataFrame) -> DataFrame:
         return F.regexp_extract(text, rf"(?m)^{field}: ([0-9-]+)", 1).try_cast("long")
 
     metadata = F.struct(number("page-id").alias("page_id"), number("payload-bytes").alias("payload_bytes"))
-    answer = records.where("type IN ('response', 'revisit')")
     payload = F.when(F.col("type") == "response", F.expr(f"substring(block, {len(_HTTP_OK) + 1})"))
+    answer = records.where("type IN ('response', 'revisit')").select(
+        "id", "url", "type", "refers_to", F.substring_index("digest", ":", -1).alias("digest"), payload.alias("payload"),
+        F.sha1(payload).alias("own_digest"), F.octet_length(payload).cast("long").alias("own_bytes"))
     joined = answer.join(beside("request", text), "id", "left").join(beside("metadata", metadata), "id", "left")
     target = F.regexp_extract("refers_to", "capture:(-?[0-9]+):", 1).try_cast("long")
     return joined.select(
-        "url", "request", "type", F.substring_index("digest", ":", -1).alias("digest"), target.alias("refers_to"), payload.alias("payload"),
-        F.col("metadata.page_id").alias("page_id"), F.col("metadata.payload_bytes").alias("payload_bytes"))
+        "url", "request", "type", "digest", target.alias("refers_to"), "payload",
+        F.col("metadata.page_id").alias("page_id"), F.col("metadata.payload_bytes").alias("payload_bytes"),
+        F.coalesce("own_digest", "digest").alias("read_digest"), F.coalesce("own_bytes", "metadata.payload_bytes").alias("read_bytes"))
 
 
 def captures(records: DataFrame) -> DataFrame:
