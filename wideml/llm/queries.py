@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wideml.llm import decontaminate, license_scan, line_dedup, near_dedup, pieces, quality_model, quality_rules, substring_dedup, toxicity, warc
+from wideml.llm import decontaminate, license_scan, line_dedup, near_dedup, pieces, quality_model, quality_rules, secret_scan, substring_dedup, toxicity, warc
 from wideml.plans.tables import read_table
 from wideml.session import scratch_path
 
@@ -72,3 +72,16 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
 def cleaned_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without lines that ten or more sites share."""
     return line_dedup.remove_boilerplate(read_table(spark, tables, "documents")).select("doc_id", "source", "text", "n_lines_removed")
+
+
+def secret_findings(spark: SparkSession, tables: str) -> DataFrame:
+    """How many secrets of each kind every document has, and where they are."""
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = secret_scan.scan_secrets(read_table(spark, tables, "documents"))
+    base = F.filter("secrets", lambda s: s["kind"] != secret_scan.RANDOM)
+    return found.select("doc_id", *map(count, secret_scan.PATTERNS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
