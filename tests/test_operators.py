@@ -28,12 +28,12 @@ def test_auc_matches_rank_sum_across_bins(spark):
         labels = (rng.random(400) < 0.4).astype(int)
         rows += [(g, float(s), int(y)) for s, y in zip(scores, labels)]
     df = spark.createDataFrame(rows, "g int, s double, y int")
-    got = {r["g"]: r["auc"] for r in metrics.auc_by(df, ["g"], "s", "y", bins=8).collect()}
+    got = {r["g"]: r["auc"] for r in metrics.auc_by(df, ["g"], "s", "y").collect()}
     for g in range(3):
         sub = [(s, y) for gg, s, y in rows if gg == g]
         assert got[g] == pytest.approx(brute_auc(*zip(*sub)), abs=1e-12)
     binned = {r["g"]: r["auc"] for r in
-              metrics.auc_by(df, ["g"], "s", "y", bins=1000, exact=False).collect()}
+              metrics.auc_by(df, ["g"], "s", "y", bins=1000).collect()}
     for g in range(3):
         assert abs(binned[g] - got[g]) < 0.01
 

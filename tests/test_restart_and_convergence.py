@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 
-from wideml.plans import conn_holdout
+from wideml.operators import classifiers
 from wideml.session import by_key, state_path
 from wideml.streaming import conn_stream
 
@@ -12,11 +12,11 @@ from wideml.streaming import conn_stream
 def test_a_fit_that_stops_early_is_an_error(spark, monkeypatch):
     rows = [(Vectors.dense([float(k % 7), float(k % 3)]), float((k * k) % 5 > 1)) for k in range(200)]
     data = spark.createDataFrame(rows, ["features", "label"])
-    model = LogisticRegression(maxIter=conn_holdout.MAX_ITERATIONS).fit(data)
-    conn_holdout.require_converged(model)
-    monkeypatch.setattr(conn_holdout, "MAX_ITERATIONS", 2)
+    model = LogisticRegression(maxIter=classifiers.MAX_ITERATIONS).fit(data)
+    classifiers.require_converged(model)
+    monkeypatch.setattr(classifiers, "MAX_ITERATIONS", 2)
     with pytest.raises(RuntimeError, match="converge"):
-        conn_holdout.require_converged(LogisticRegression(maxIter=2).fit(data))
+        classifiers.require_converged(LogisticRegression(maxIter=2).fit(data))
 
 
 def test_saved_progress_lies_outside_the_session_folder(spark):

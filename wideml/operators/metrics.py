@@ -4,22 +4,20 @@ All metrics are grouped aggregations, so many models, splits or runs are
 scored in one job.
 
 ROC AUC is the probability that a random positive scores above a random
-negative, ties counting half (the rank-sum form). The exact computation never
-gathers a whole group into one task: scores are first counted per distinct
-value, then cut into order-preserving bins at approximate quantiles. Pairs in
-different bins are counted from per-bin totals (a window over at most
-``bins`` rows per group); pairs inside one bin by a window over that bin's
-distinct scores only. The binned variant treats each bin as one tied score.
+negative, ties counting half (the rank-sum form). Scores are first counted per
+distinct value; a running total over them, which never gathers a group into
+one task, then says how many negatives each one beats.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_AUC_BINS = 256
+from wideml.operators.ranking import with_running_totals
+from wideml.session import written
 
 
 def correct(prediction: Column | str, label: Column | str) -> Column:
@@ -45,55 +43,32 @@ def _score_counts(df: DataFrame, by: list[str], score: str, label: str) -> DataF
     )
 
 
-def _binned(counts: DataFrame, by: list[str], score: str, bins: int) -> DataFrame:
-    """Attach an order-preserving bin number to each distinct score."""
+def _bins(counts: DataFrame, by: list[str], score: str, bins: int) -> DataFrame:
+    """Merge the counts of neighbouring scores into at most ``bins`` bins, cut at approximate quantiles."""
     probs = [i / bins for i in range(1, bins)]
-    cuts = counts.groupBy(*by).agg(
-        F.percentile_approx(score, probs, 10 * bins).alias("_cuts"))
-    with_cuts = counts.join(F.broadcast(cuts) if _small(cuts) else cuts, on=by)
-    return with_cuts.withColumn(
-        "_bin", F.size(F.filter(F.col("_cuts"), lambda c: c < F.col(score)))
-    ).drop("_cuts")
-
-
-def _small(df: DataFrame, limit: int = 100_000) -> bool:
-    return df.count() <= limit
+    cuts = counts.groupBy(*by).agg(F.percentile_approx(score, probs, 10 * bins).alias("_cuts"))
+    place = F.size(F.filter("_cuts", lambda c: c < F.col(score))).cast("double")
+    return counts.join(cuts, by).select(*by, place.alias(score), "_pos", "_neg").groupBy(*by, score).agg(
+        F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
 
 
 def auc_by(df: DataFrame, by: Sequence[str], score: str, label: str,
-           name: str = "auc", bins: int = DEFAULT_AUC_BINS, exact: bool = True) -> DataFrame:
+           name: str = "auc", bins: int | None = None) -> DataFrame:
     """ROC AUC of ``score`` against a 0/1 ``label`` per group of ``by``.
 
-    Null when a group lacks positives or negatives. With ``exact=False`` each
-    bin counts as one tied score (an approximation within the bins' spread).
+    Null when a group lacks positives or negatives. With ``bins``, scores are
+    merged into that many bins first, each of which counts as one tied score.
     """
     by = list(by)
     if not by:
-        df = df.withColumn("_all", F.lit(0))
-        return auc_by(df, ["_all"], score, label, name, bins, exact).drop("_all")
+        return auc_by(df.withColumn("_all", F.lit(0)), ["_all"], score, label, name, bins).drop("_all")
     counts = _score_counts(df, by, score, label)
-    binned = _binned(counts, by, score, bins)
-    if exact:
-        in_bin = Window.partitionBy(*by, "_bin").orderBy(score).rowsBetween(
-            Window.unboundedPreceding, -1)
-        within = binned.withColumn(
-            "_neg_below", F.coalesce(F.sum("_neg").over(in_bin), F.lit(0.0))
-        ).groupBy(*by, "_bin").agg(
-            F.sum("_pos").alias("_p"),
-            F.sum("_neg").alias("_n"),
-            F.sum(F.col("_pos") * (F.col("_neg_below") + 0.5 * F.col("_neg"))).alias("_w"),
-        )
-    else:
-        within = binned.groupBy(*by, "_bin").agg(
-            F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"),
-        ).withColumn("_w", 0.5 * F.col("_p") * F.col("_n"))
-    across = Window.partitionBy(*by).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    per_bin = within.withColumn("_n_below", F.coalesce(F.sum("_n").over(across), F.lit(0.0)))
-    agg = per_bin.groupBy(*by).agg(
-        F.sum("_p").alias("_P"),
-        F.sum("_n").alias("_N"),
-        F.sum(F.col("_w") + F.col("_p") * F.col("_n_below")).alias("_U"),
-    )
+    if bins:
+        counts = _bins(written(counts, "scores"), by, score, bins)
+    placed = with_running_totals(counts, by, [F.col(score)], {"_below": F.col("_neg")})
+    agg = placed.groupBy(*by).agg(
+        F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"),
+        F.sum(F.col("_pos") * (F.col("_below") + 0.5 * F.col("_neg"))).alias("_U"))
     auc = F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_U") / (F.col("_P") * F.col("_N")))
     return agg.select(*by, auc.alias(name))
 

@@ -16,22 +16,18 @@ aggregation.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    LogisticRegression,
-    LogisticRegressionModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import Estimator
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wideml.functions.split import is_train
 from wideml.operators import metrics
+from wideml.operators.classifiers import CLASS, FEATURES, assemble, forest, logistic, require_converged, tree
 from wideml.operators.label_index import class_names, label_index, with_class_index
 from wideml.operators.naive_bayes import fit_naive_bayes, predict_naive_bayes
 from wideml.operators.scaler import scale_factors, scaled
@@ -40,9 +36,6 @@ from wideml.session import by_key, checkpoint_dir, literal_table, persisted
 from wideml.sources import connections as conn
 from wideml.sources.seeds import HOLDOUT, runs_column, study_runs
 
-# Far above what the fits need; reaching it is an error, not a result.
-MAX_ITERATIONS = 10_000
-
 RUN_LOG_SCHEMA = T.StructType(
     [
         T.StructField("run", T.IntegerType()),
@@ -213,111 +206,74 @@ def category_naive_bayes(spark: SparkSession, tables: str) -> DataFrame:
 # Spark ML models: one fit per run over a persisted, assembled copy
 
 
-def _assembled(typed: DataFrame, classes: list[str], features: list[str]) -> DataFrame:
-    indexed = with_class_index(typed, classes).withColumn(
-        "class_index", F.col("class_index").cast("double"))
-    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error")
-    return assembler.transform(indexed).select(conn.KEY, "label", "class_index", "features")
+def prepared(df: DataFrame, key: str, label: str, features: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Rows ready for Spark ML (``key``, ``label``, ``class_index``, ``features``) and the classes by index."""
+    classes = class_names(label_index(df, label))
+    indexed = with_class_index(df, classes, label_col=label).withColumn(CLASS, F.col(CLASS).cast("double"))
+    return by_key(assemble(indexed, features).select(key, label, CLASS, FEATURES), key), classes
+
+
+def repeated_holdout(
+    data: DataFrame, key: str, runs: Sequence[tuple[int, int]], make_estimator: Callable[[int], Estimator],
+    positive: int | None = None, on_model: Callable | None = None, parallel: int = 8,
+) -> list[tuple]:
+    """Fit ``make_estimator(seed)`` on the training part of each run and score both parts.
+
+    ``data`` comes from :func:`prepared` and should be persisted. Returns a
+    Train and a Test row for each run: run, seed, part, accuracy and seconds,
+    and with ``positive``, the index of a class, also the AUC of its
+    probability. ``on_model(run, seed, model)`` sees every fitted model.
+    """
+    def one_run(run_seed):
+        run, seed = run_seed
+        in_train = is_train(F.lit(seed), F.col(key))
+        start = time.time()
+        model = make_estimator(seed).fit(data.filter(in_train))
+        require_converged(model)
+        if on_model is not None:
+            on_model(run, seed, model)
+        scored = model.transform(data).withColumn("is_train", in_train)
+        right = F.avg(metrics.correct("prediction", CLASS).cast("double")).alias("accuracy")
+        acc = {bool(r["is_train"]): r["accuracy"] for r in scored.groupBy("is_train").agg(right).collect()}
+        out = [[run, seed, SPLIT_NAMES[part], acc.get(part), time.time() - start] for part in (True, False)]
+        if positive is not None:
+            chances = scored.select(
+                "is_train", vector_to_array("probability")[positive].alias("chance"), (F.col(CLASS) == positive).cast("int").alias("hit"))
+            auc = {bool(r["is_train"]): r["auc"] for r in metrics.auc_by(chances, ["is_train"], "chance", "hit").collect()}
+            out = [[*row, auc.get(part)] for row, part in zip(out, (True, False))]
+        return [tuple(row) for row in out]
+
+    # Runs are independent Spark jobs; a few at a time keep the cluster busy
+    # while each optimiser waits on its own jobs.
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        return [row for part in pool.map(one_run, runs) for row in part]
 
 
 def _ml_holdout(
     spark: SparkSession,
     tables: str,
-    make_estimator: Callable[[int], object],
+    make_estimator: Callable[[int], Estimator],
     scale: bool = False,
     binary_attack: bool = False,
     on_model: Callable | None = None,
-    parallel: int = 8,
-) -> tuple[list, float]:
-    """Fit ``make_estimator(seed)`` once per run; return the run log and total seconds.
+) -> list[tuple]:
+    """The repeated holdout of one classifier on the connection records.
 
     ``on_model(run, seed, model, classes)`` sees every fitted model.
     """
-    job_start = time.time()
     runs = holdout_runs(spark, tables)
     typed = typed_records(spark, tables)
-    features = list(conn.FEATURES)
     if binary_attack:
         typed = typed.withColumn(
             "label", F.when(F.col("label") == "normal", "normal").otherwise("attack"))
     with persisted(typed):
-        if scale:
-            typed_in = scaled(typed, features, scale_factors(typed, features))
-        else:
-            typed_in = typed
-        classes = class_names(label_index(typed_in))
-        data = by_key(_assembled(typed_in, classes, features), conn.KEY)
+        rows = scaled(typed, conn.FEATURES, scale_factors(typed, conn.FEATURES)) if scale else typed
+        data, classes = prepared(rows, conn.KEY, conn.LABEL, conn.FEATURES)
         with persisted(data):
-            def one_run(run_seed):
-                run, seed = run_seed
-                start = time.time()
-                train = data.filter(is_train(F.lit(seed), F.col(conn.KEY)))
-                model = make_estimator(seed).fit(train)
-                require_converged(model)
-                if on_model is not None:
-                    on_model(run, seed, model, classes)
-                scored = model.transform(data).withColumn(
-                    "is_train", is_train(F.lit(seed), F.col(conn.KEY)))
-                aggs = [
-                    F.avg(metrics.correct("prediction", "class_index").cast("double")).alias("accuracy")
-                ]
-                acc = {bool(r["is_train"]): r for r in
-                       scored.groupBy("is_train").agg(*aggs).collect()}
-                seconds = time.time() - start
-                auc = {}
-                if binary_attack and "attack" in classes:
-                    attack = classes.index("attack")
-                    prob = scored.withColumn(
-                        "p_attack", _vector_element(F.col("probability"), attack)
-                    ).withColumn("y_attack", (F.col("class_index") == attack).cast("int"))
-                    auc = {bool(r["is_train"]): r["auc"] for r in metrics.auc_by(
-                        prob, ["is_train"], "p_attack", "y_attack").collect()}
-                out = []
-                for train_part in (True, False):
-                    r = acc.get(train_part)
-                    row = [run, seed, SPLIT_NAMES[train_part],
-                           None if r is None else r["accuracy"], seconds]
-                    if binary_attack:
-                        row.append(auc.get(train_part))
-                    out.append(tuple(row))
-                return out
-
-            # Runs are independent Spark jobs; a few at a time keep the
-            # cluster busy while each optimiser waits on its own jobs.
-            with ThreadPoolExecutor(max_workers=parallel) as pool:
-                rows = [row for part in pool.map(one_run, runs) for row in part]
-    return rows, time.time() - job_start
-
-
-def _vector_element(vec_col, index: int):
-    from pyspark.ml.functions import vector_to_array
-    return vector_to_array(vec_col)[index]
-
-
-def require_converged(model) -> None:
-    """Raise if a logistic model stopped at the iteration limit, short of the maximum likelihood."""
-    if isinstance(model, LogisticRegressionModel) and model.summary.totalIterations >= MAX_ITERATIONS:
-        raise RuntimeError(f"logistic regression did not converge in {MAX_ITERATIONS} iterations")
-
-
-def _tree(seed: int):
-    return DecisionTreeClassifier(
-        labelCol="class_index", featuresCol="features", impurity="gini", maxDepth=5,
-        maxBins=32, minInstancesPerNode=1, seed=seed)
-
-
-def _forest(seed: int):
-    return RandomForestClassifier(
-        labelCol="class_index", featuresCol="features", numTrees=20, impurity="gini",
-        maxDepth=5, maxBins=32, featureSubsetStrategy="sqrt", bootstrap=True,
-        subsamplingRate=1.0, seed=seed)
-
-
-def _logistic(seed: int):
-    return LogisticRegression(
-        labelCol="class_index", featuresCol="features", maxIter=MAX_ITERATIONS, tol=1e-6,
-        regParam=0.0, elasticNetParam=0.0, fitIntercept=True, standardization=True,
-        family="auto", threshold=0.5)
+            return repeated_holdout(
+                data, conn.KEY, runs, make_estimator,
+                positive=classes.index("attack") if binary_attack and "attack" in classes else None,
+                on_model=on_model and (lambda run, seed, model: on_model(run, seed, model, classes)))
 
 
 def _log_frame(spark, rows):
@@ -325,24 +281,25 @@ def _log_frame(spark, rows):
 
 
 def tree_holdout(spark: SparkSession, tables: str) -> DataFrame:
-    return _log_frame(spark, _ml_holdout(spark, tables, _tree)[0])
+    return _log_frame(spark, _ml_holdout(spark, tables, tree))
 
 
 def logistic_holdout(spark: SparkSession, tables: str) -> DataFrame:
-    return _log_frame(spark, _ml_holdout(spark, tables, _logistic)[0])
+    return _log_frame(spark, _ml_holdout(spark, tables, logistic))
 
 
 def scaled_logistic_holdout(spark: SparkSession, tables: str) -> DataFrame:
-    return _log_frame(spark, _ml_holdout(spark, tables, _logistic, scale=True)[0])
+    return _log_frame(spark, _ml_holdout(spark, tables, logistic, scale=True))
 
 
 def forest_holdout(spark: SparkSession, tables: str) -> DataFrame:
-    return _log_frame(spark, _ml_holdout(spark, tables, _forest)[0])
+    return _log_frame(spark, _ml_holdout(spark, tables, forest))
 
 
 def anomaly_tree_holdout(spark: SparkSession, tables: str) -> DataFrame:
     """Tree that tells normal traffic from attacks, with accuracy and test AUC."""
-    rows, _ = _ml_holdout(spark, tables, _tree, binary_attack=True)
+    rows = _ml_holdout(spark, tables, tree, binary_attack=True)
+    rows = [row if len(row) == 6 else (*row, None) for row in rows]
     return spark.createDataFrame(
         rows, "run int, seed bigint, split string, accuracy double, seconds double, auc double")
 
@@ -379,7 +336,7 @@ def tree_structure(spark: SparkSession, tables: str) -> DataFrame:
         for node in _describe_tree(model._java_obj.rootNode(), classes, conn.FEATURES):
             rows.append((run, seed, *node))
 
-    _ml_holdout(spark, tables, _tree, on_model=keep)
+    _ml_holdout(spark, tables, tree, on_model=keep)
     return spark.createDataFrame(
         rows, "run int, seed bigint, node int, depth int, kind string, feature string, "
               "threshold double, prediction string, records bigint")
@@ -389,11 +346,8 @@ def multinomial_logistic_coefficients(spark: SparkSession, tables: str) -> DataF
     """Unpenalised multinomial weights per class and term, fitted on all valid records."""
     typed = typed_records(spark, tables)
     with persisted(typed):
-        classes = class_names(label_index(typed))
-        data = by_key(_assembled(typed, classes, list(conn.FEATURES)), conn.KEY)
-        model = LogisticRegression(
-            labelCol="class_index", featuresCol="features", maxIter=MAX_ITERATIONS, tol=1e-6,
-            regParam=0.0, family="multinomial", standardization=True).fit(data)
+        data, classes = prepared(typed, conn.KEY, conn.LABEL, conn.FEATURES)
+        model = logistic(0).setFamily("multinomial").fit(data)
     require_converged(model)
     matrix = model.coefficientMatrix.toArray()
     intercepts = model.interceptVector.toArray()

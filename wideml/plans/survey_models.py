@@ -19,30 +19,36 @@ from __future__ import annotations
 
 import hashlib
 import time
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wideml.functions.split import fold_of, is_train
 from wideml.operators import metrics
 from wideml.operators.batched_logistic import LogitSpec, fit_logistic_batch, score_logistic_batch
 from wideml.operators.moments import moments_by_group, principal_components
-from wideml.operators.naive_bayes import fit_naive_bayes, predict_naive_bayes
 from wideml.operators.scaler import scale_factors
+from wideml.plans.comparison import (
+    CELL_SCHEMA,
+    FITS,
+    MODELS,
+    Study,
+    compare_classifiers,
+    forest_cells,
+    mean_over_seeds,
+    naive_bayes_scores,
+)
 from wideml.plans.tables import STUDY_SEEDS, SURVEY_ITEMS, SURVEY_RESPONSES, table_path
-from wideml.session import by_key, checkpoint_dir, persisted, state_path
+from wideml.session import checkpoint_dir, persisted, state_path
 from wideml.sources import survey as sv
 from wideml.sources.seeds import sweep_seeds
 
 KEY = sv.KEY
 PENALTY_GRID = (0.001, 0.01, 0.1, 1.0)
 FOLDS = 5
-MODELS = ("LogisticRegression", "RandomForestClassifier", "NaiveBayes")
+# Part of the name of saved progress: raise it when a change of the code changes the results.
+RESULTS_VERSION = 2
 
 
 # --------------------------------------------------------------------------
@@ -112,50 +118,26 @@ def target_prevalence(spark: SparkSession, tables: str) -> DataFrame:
 # Naive Bayes over all (target, seed) cells at once
 
 
-def _cells_column(targets, seeds):
-    return F.array(*[
-        F.struct(F.lit(t).alias("target"), F.lit(s).cast("bigint").alias("seed"),
-                 F.col(t).cast("int").alias("y"))
-        for t in targets for s in seeds
-    ])
-
-
-def _nb_scored(typed: DataFrame, seeds, features_of, columns=None, targets=None):
-    """Every row scored by every cell's model; adds ``is_train``, ``score``, ``nb_prediction``.
-
-    ``columns`` are the candidate feature columns (default: all survey
-    columns); ``features_of(target)`` names the ones a target's model uses.
-    """
-    targets = list(targets or sv.TARGETS)
-    columns = list(columns or sv.COLUMNS)
-    rows = typed.select("*", F.explode(_cells_column(targets, seeds)).alias("_c")).select(
-        "*", "_c.target", "_c.seed", "_c.y").drop("_c")
-    rows = rows.withColumn("is_train", is_train(F.col("seed"), F.col(KEY)))
-
-    def mask(key):
-        used = set(features_of(key[0]))
-        return [c in used for c in columns]
-
-    models = fit_naive_bayes(rows.filter("is_train"), ["target", "seed"], "y", columns, 2,
-                             feature_mask=mask)
-    scored = predict_naive_bayes(rows, models)
-    return scored.withColumn("score", F.col("nb_raw")[1] - F.col("nb_raw")[0])
+def _nb_scored(typed: DataFrame, seeds) -> DataFrame:
+    """Every row scored by every cell's model; adds ``is_train``, ``score``, ``prediction``."""
+    study = Study(KEY, tuple(sv.TARGETS), sv.reduced_features)
+    return naive_bayes_scores(typed, study, study.cells(seeds))[0]
 
 
 def naive_bayes_predictions(spark: SparkSession, tables: str) -> DataFrame:
     """Test rows of every (target, seed) cell with the prediction and log-odds score."""
     typed = typed_rows(spark, tables, materialize=True)
-    scored = _nb_scored(typed, seeds_of(spark, tables), sv.reduced_features)
+    scored = _nb_scored(typed, seeds_of(spark, tables))
     return scored.filter(~F.col("is_train")).select(
         "target", "seed", KEY, F.col("y").alias("actual"),
-        F.col("nb_prediction").alias("prediction"), "score")
+        "prediction", "score")
 
 
 def naive_bayes_auc(spark: SparkSession, tables: str) -> DataFrame:
     """Train and test ROC AUC of the naive Bayes score per target and seed."""
     typed = typed_rows(spark, tables)
     with persisted(typed):
-        scored = _nb_scored(typed, seeds_of(spark, tables), sv.reduced_features)
+        scored = _nb_scored(typed, seeds_of(spark, tables))
         auc = metrics.auc_by(scored, ["target", "seed", "is_train"], "score", "y").collect()
     return _two_part_table(spark, auc, "auc", "train_auc", "test_auc", seeds_of(spark, tables))
 
@@ -164,10 +146,9 @@ def binned_auc(spark: SparkSession, tables: str, bins: int = 1000) -> DataFrame:
     """Test AUC of the naive Bayes score from at most ``bins`` score bins."""
     typed = typed_rows(spark, tables)
     with persisted(typed):
-        scored = _nb_scored(typed, seeds_of(spark, tables), sv.reduced_features)
+        scored = _nb_scored(typed, seeds_of(spark, tables))
         test = scored.filter(~F.col("is_train"))
-        rows = metrics.auc_by(test, ["target", "seed"], "score", "y", bins=bins,
-                              exact=False).collect()
+        rows = metrics.auc_by(test, ["target", "seed"], "score", "y", bins=bins).collect()
     order = {t: i for i, t in enumerate(sv.TARGETS)}
     data = sorted(((r["target"], r["seed"], r["auc"]) for r in rows),
                   key=lambda x: (order[x[0]], x[1]))
@@ -183,16 +164,7 @@ def _two_part_table(spark, rows, value, train_name, test_name, seeds):
 
 
 # --------------------------------------------------------------------------
-# Per-cell accuracies of the three models
-
-CELL_SCHEMA = T.StructType([
-    T.StructField("model", T.StringType()),
-    T.StructField("target", T.StringType()),
-    T.StructField("seed", T.LongType()),
-    T.StructField("train_accuracy", T.DoubleType()),
-    T.StructField("test_accuracy", T.DoubleType()),
-    T.StructField("fit_seconds", T.DoubleType()),
-])
+# Comparison of the three models
 
 
 def _scaled_copy(typed: DataFrame) -> DataFrame:
@@ -202,110 +174,20 @@ def _scaled_copy(typed: DataFrame) -> DataFrame:
         {f"s_{c}": F.col(c) * F.lit(k) for c, k in zip(sv.COLUMNS, factors)})
 
 
-def _feature_names(scale: bool):
-    if scale:
-        return lambda t: [f"s_{c}" for c in sv.reduced_features(t)]
-    return sv.reduced_features
-
-
-def naive_bayes_cells(typed, seeds, cells=None, scale=False) -> list[tuple]:
-    wanted = cells
-    columns = [f"s_{c}" for c in sv.COLUMNS] if scale else list(sv.COLUMNS)
-    targets = sorted({t for t, _ in wanted}, key=sv.TARGETS.index) if wanted else sv.TARGETS
-    start = time.time()
-    scored = _nb_scored(typed, seeds, _feature_names(scale), columns=columns, targets=targets)
-    acc = metrics.accuracy_by(scored, ["target", "seed", "is_train"], "nb_prediction", "y").collect()
-    per_cell = (time.time() - start) / max(len(targets) * len(seeds), 1)
-    got = {(r["target"], r["seed"], bool(r["is_train"])): r["accuracy"] for r in acc}
-    out = []
-    for t in targets:
-        for s in seeds:
-            if wanted is not None and (t, s) not in wanted:
-                continue
-            out.append(("NaiveBayes", t, s, got.get((t, s, True)), got.get((t, s, False)), per_cell))
-    return out
-
-
-def logistic_cells(typed, seeds, cells=None, scale=False, features_of=None) -> list[tuple]:
-    features_of = features_of or _feature_names(scale)
-    cells = cells or [(t, s) for t in sv.TARGETS for s in seeds]
-    specs = [LogitSpec(key=(t, s), target=t, features=tuple(features_of(t)), seed=s)
-             for t, s in cells]
-    start = time.time()
-    fits = fit_logistic_batch(typed, specs, KEY)
-    per_cell = (time.time() - start) / max(len(specs), 1)
-    scores = score_logistic_batch(typed, fits, KEY)
-    pred = F.when(F.col("margin") > 0, 1).otherwise(0)
-    acc = scores.groupBy("model", "part").agg(
-        F.avg(F.when(pred == F.col("label"), 1.0).otherwise(0.0)).alias("accuracy")).collect()
-    got = {(r["model"], r["part"]): r["accuracy"] for r in acc}
-    return [("LogisticRegression", spec.key[0], spec.key[1], got.get((m, "train")),
-             got.get((m, "test")), per_cell) for m, spec in enumerate(specs)]
-
-
-def forest_cells(typed, seeds, cells=None, scale=False, parallel: int = 8,
-                 on_cell=None) -> list[tuple]:
-    """Spark ML random forests, one per cell, ``parallel`` fits at a time.
-
-    ``on_cell(row)`` is called as each cell finishes (from its thread).
-    """
-    features_of = _feature_names(scale)
-    cells = cells or [(t, s) for t in sv.TARGETS for s in seeds]
-    spark = typed.sparkSession
-    data = by_key(typed, KEY)
-
-    def one(cell):
-        target, seed = cell
-        assembler = VectorAssembler(inputCols=features_of(target), outputCol="features")
-        rows = assembler.transform(data).select(
-            KEY, "features", F.col(target).cast("double").alias("label"),
-            is_train(F.lit(seed), F.col(KEY)).alias("is_train"))
-        forest = RandomForestClassifier(
-            labelCol="label", featuresCol="features", numTrees=20, maxDepth=5, maxBins=32,
-            impurity="gini", featureSubsetStrategy="sqrt", bootstrap=True, seed=seed)
-        start = time.time()
-        model = forest.fit(rows.filter("is_train"))
-        seconds = time.time() - start
-        acc = {bool(r["is_train"]): r["accuracy"] for r in model.transform(rows).groupBy(
-            "is_train").agg(F.avg(F.when(F.col("prediction") == F.col("label"), 1.0)
-                                  .otherwise(0.0)).alias("accuracy")).collect()}
-        row = ("RandomForestClassifier", target, seed, acc.get(True), acc.get(False), seconds)
-        if on_cell is not None:
-            on_cell(row)
-        return row
-
-    with persisted(data):
-        with ThreadPoolExecutor(max_workers=parallel) as pool:
-            return list(pool.map(one, cells))
-
-
 def comparison_cells(spark: SparkSession, tables: str, scale: bool = False,
                      models=MODELS) -> DataFrame:
     """One row per (model, target, seed): train and test accuracy and fit seconds."""
     typed = typed_rows(spark, tables)
-    seeds = seeds_of(spark, tables)
-    if scale:
-        typed = _scaled_copy(typed)
-    rows = []
-    with persisted(typed):
-        if "LogisticRegression" in models:
-            rows += logistic_cells(typed, seeds, scale=scale)
-        if "RandomForestClassifier" in models:
-            rows += forest_cells(typed, seeds, scale=scale)
-        if "NaiveBayes" in models:
-            rows += naive_bayes_cells(typed, seeds, scale=scale)
-    return spark.createDataFrame(rows, CELL_SCHEMA)
+
+    def features(target: str) -> list[str]:
+        return [f"s_{c}" if scale else c for c in sv.reduced_features(target)]
+
+    typed = _scaled_copy(typed) if scale else typed
+    return compare_classifiers(typed, KEY, sv.TARGETS, features, seeds_of(spark, tables), models, with_auc=False)
 
 
 def average_cells(cells: DataFrame) -> DataFrame:
-    """Unweighted means over seeds per (model, target), in model and target order."""
-    model_order = F.array_position(F.array(*[F.lit(m) for m in MODELS]), F.col("model"))
-    target_order = F.array_position(F.array(*[F.lit(t) for t in sv.TARGETS]), F.col("target"))
-    return cells.groupBy("model", "target").agg(
-        F.avg("train_accuracy").alias("train_accuracy"),
-        F.avg("test_accuracy").alias("test_accuracy"),
-        F.avg("fit_seconds").alias("fit_seconds"),
-    ).orderBy(model_order, target_order)
+    return mean_over_seeds(cells, sv.TARGETS).drop("test_auc")
 
 
 def model_comparison(spark: SparkSession, tables: str) -> DataFrame:
@@ -355,7 +237,7 @@ def sweep_resume(spark: SparkSession, tables: str, state_dir: str | None = None)
     overwrites its own folder, so a cell is never recorded twice.
     """
     if state_dir is None:
-        state_dir = state_path(spark, f"survey-sweep-{_input_fingerprint(spark, tables)}")
+        state_dir = state_path(spark, f"survey-sweep-{RESULTS_VERSION}-{_input_fingerprint(spark, tables)}")
     typed = typed_rows(spark, tables)
     seeds = seeds_of(spark, tables)
     all_cells = [(m, t, s) for m in MODELS for t in sv.TARGETS for s in seeds]
@@ -368,17 +250,16 @@ def sweep_resume(spark: SparkSession, tables: str, state_dir: str | None = None)
             folder = f"{state_dir}/cells/{model}-{target}-{seed}"
             spark.createDataFrame([row], CELL_SCHEMA).coalesce(1).write.mode("overwrite").parquet(folder)
 
+    study = Study(KEY, tuple(sv.TARGETS), sv.reduced_features)
     with persisted(typed):
+        typed.count()
         for model in MODELS:
             todo = [(t, s) for m, t, s in missing if m == model]
-            if not todo:
-                continue
-            if model == "LogisticRegression":
-                record(logistic_cells(typed, seeds, cells=todo))
-            elif model == "NaiveBayes":
-                record(naive_bayes_cells(typed, seeds, cells=set(todo)))
-            else:  # forests are slow: record each one as soon as it finishes
-                forest_cells(typed, seeds, cells=todo, on_cell=lambda row: record([row]))
+            if todo and model == "RandomForestClassifier":
+                # Forests are slow: record each one as soon as it finishes.
+                forest_cells(typed, study, todo, on_cell=lambda row: record([row]))
+            elif todo:
+                record(FITS[model](typed, study, todo))
     cells = spark.read.schema(CELL_SCHEMA).parquet(f"{state_dir}/cells/*")
     return average_cells(cells)
 
@@ -662,20 +543,5 @@ def selected_feature_models(spark: SparkSession, tables: str) -> DataFrame:
     seeds = seeds_of(spark, tables)
     with persisted(typed):
         top = survey_pearson_top(typed)
-        rows = logistic_cells(typed, seeds, features_of=lambda t: top[t])
-        nb = naive_bayes_cells_with(typed, seeds, lambda t: top[t])
-    data = [(m, t, s, tr, te) for m, t, s, tr, te, _ in rows + nb]
-    return spark.createDataFrame(
-        data, "model string, target string, seed bigint, train_accuracy double, "
-              "test_accuracy double")
-
-
-def naive_bayes_cells_with(typed, seeds, features_of) -> list[tuple]:
-    start = time.time()
-    scored = _nb_scored(typed, seeds, features_of)
-    acc = metrics.accuracy_by(scored, ["target", "seed", "is_train"], "nb_prediction", "y").collect()
-    per_cell = (time.time() - start) / max(len(sv.TARGETS) * len(seeds), 1)
-    got = {(r["target"], r["seed"], bool(r["is_train"])): r["accuracy"] for r in acc}
-    return [("NaiveBayes", t, s, got.get((t, s, True)), got.get((t, s, False)), per_cell)
-            for t in sv.TARGETS for s in seeds]
-
+        cells = compare_classifiers(typed, KEY, sv.TARGETS, top.__getitem__, seeds, ("LogisticRegression", "NaiveBayes"), with_auc=False)
+    return cells.select("model", "target", "seed", "train_accuracy", "test_accuracy")

@@ -122,6 +122,13 @@ def typed_from_validated(checked: DataFrame) -> DataFrame:
         *TYPED_COLUMNS[:4], *FEATURES, F.col("clean_label").alias("label"))
 
 
+def unlabelled_from_validated(checked: DataFrame) -> DataFrame:
+    """Records whose features all parse but that have no label."""
+    parsed = " AND ".join(f"`{f}` IS NOT NULL" for f in FEATURES)
+    # ``is_valid`` stands first, as in the filter above, to keep the parse from running twice.
+    return checked.filter(f"NOT is_valid AND clean_label IS NULL AND {parsed}").select(*TYPED_COLUMNS[:4], *FEATURES)
+
+
 def quarantine_from_validated(checked: DataFrame) -> DataFrame:
     """Describe the first failure of each invalid record (features first)."""
     bad_feature = None
@@ -152,7 +159,3 @@ def typed_connections(raw: DataFrame) -> DataFrame:
 def quarantined_connections(raw: DataFrame) -> DataFrame:
     """Kept records that fail validation, with the first failing column."""
     return quarantine_from_validated(validated(kept_deliveries(raw)))
-
-
-def load_typed_connections(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return typed_connections(read_conn_records(spark, f"{sf_dir}/conn_records.parquet"))

@@ -142,8 +142,3 @@ def quarantined_survey(responses: DataFrame, codebook: list[CodebookEntry]) -> D
         first_bad.alias("bad_column"),
         bad_value.cast("int").alias("bad_value"),
     )
-
-
-def load_typed_survey(spark: SparkSession, sf_dir: str) -> DataFrame:
-    codebook = read_codebook(spark, f"{sf_dir}/survey_items.parquet")
-    return typed_survey(read_survey_responses(spark, f"{sf_dir}/survey_responses.parquet"), codebook)
