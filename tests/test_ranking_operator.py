@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from wideml.operators.ranking import with_positions, with_running_totals
+from wideml.operators.ranking import gains, with_positions, with_running_totals
 
 
 @pytest.fixture(scope="module")
@@ -42,3 +42,12 @@ def test_running_totals_of_values(spark, rows):
 
 def test_an_empty_table_stays_empty(spark):
     assert with_positions(spark.createDataFrame([], "g int, x int"), ["g"], [F.col("x")]).count() == 0
+
+
+def test_gains_by_hand(spark):
+    # Made up: seven people, risks falling with their number, two of them equal.
+    people = [(1, "a", 0.9, 1), (2, "a", 0.8, 0), (3, "a", 0.8, 1), (4, "a", 0.5, 0), (5, "a", 0.4, 0), (6, "a", 0.2, 1), (7, "a", 0.1, 0), (8, "b", 0.3, 0)]
+    got = gains(spark.createDataFrame(people, "id long, g string, risk double, sick int"), ["g"], "risk", "sick", "id", parts=3, part="third").collect()
+    # Positions 1 and 2 are in the first third of seven, 3 and 4 in the second, 5 to 7 in the last.
+    rows = [(r.g, r.third, r.rows, r.positives, round(r.mean_risk, 6), r.captured_share) for r in sorted(got, key=lambda r: (r.g, r.third))]
+    assert rows == [("a", 1, 2, 1, 0.85, 1 / 3), ("a", 2, 2, 1, 0.65, 2 / 3), ("a", 3, 3, 1, 0.233333, 1.0), ("b", 3, 1, 0, 0.3, None)]

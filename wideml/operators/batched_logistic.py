@@ -337,19 +337,9 @@ def _fit(prepared: DataFrame, specs: list[LogitSpec], max_iter: int, tol: float)
     return fits
 
 
-_SCORE_SCHEMA = T.StructType(
-    [
-        T.StructField("model", T.IntegerType()),
-        T.StructField("part", T.StringType()),
-        T.StructField("margin", T.DoubleType()),
-        T.StructField("label", T.IntegerType()),
-    ]
-)
-
-
 def score_logistic_batch(df: DataFrame, fits: Sequence[LogitFit], key_col: str,
                          parts: Sequence[str] = ("train", "test")) -> DataFrame:
-    """Margins of every fitted model on its rows: ``model, part, margin, label``.
+    """Margins of every fitted model on its rows: ``model, part, key, margin, label``.
 
     ``parts`` picks the rows: 'train' (the model's training rows), 'test'
     (the test part of its split) or 'fold' (its held-out fold).
@@ -370,9 +360,9 @@ def score_logistic_batch(df: DataFrame, fits: Sequence[LogitFit], key_col: str,
                         continue
                     margin = b + spec.design(pdf, mask) @ w
                     y = pdf.loc[mask, spec.target].to_numpy().astype(int)
-                    out.append(pd.DataFrame({"model": m, "part": part, "margin": margin,
-                                             "label": y}))
+                    out.append(pd.DataFrame({"model": m, "part": part, "key": pdf.loc[mask, key_col].to_numpy(),
+                                             "margin": margin, "label": y}))
             if out:
                 yield pd.concat(out, ignore_index=True)
 
-    return prepared.mapInPandas(run, _SCORE_SCHEMA)
+    return prepared.mapInPandas(run, "model int, part string, key long, margin double, label int")

@@ -43,3 +43,23 @@ def with_running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column
 def with_positions(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "position") -> DataFrame:
     """Number the rows of each group ``by`` from 1 in the given order."""
     return with_running_totals(df, by, order, {name: F.lit(1)}).withColumn(name, F.col(name) + 1)
+
+
+def gains(df: DataFrame, by: Sequence[str], risk: str, actual: str, key: str, parts: int = 10, part: str = "decile") -> DataFrame:
+    """Cut each group, highest risks first, into ``parts`` equal parts and show what each of them catches.
+
+    The row at position ``i`` of ``n`` belongs to part ``ceil(parts * i / n)``;
+    equal risks go by ``key``. One row for each group and part that has rows:
+    ``rows``, ``positives`` (where ``actual`` is 1), ``mean_risk``, and
+    ``captured_share``: the positives up to this part over all of the group's,
+    null without any.
+    """
+    by = list(by)
+    placed = with_positions(df.select(*by, risk, actual, key), by, [F.desc(risk), F.asc(key)], "_at")
+    sizes = placed.groupBy(*by).agg(F.count("*").alias("_n"))
+    number = F.ceil(parts * F.col("_at") / F.col("_n")).cast("int")
+    cut = placed.join(sizes, by).groupBy(*by, number.alias(part)).agg(
+        F.count("*").alias("rows"), F.count(F.when(F.col(actual) == 1, 1)).alias("positives"), F.avg(risk).alias("mean_risk"))
+    group = Window.partitionBy(*by)
+    so_far = F.sum("positives").over(group.orderBy(part).rowsBetween(Window.unboundedPreceding, 0))
+    return cut.withColumn("captured_share", F.try_divide(so_far, F.sum("positives").over(group)))

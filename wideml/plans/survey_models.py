@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 
 from wideml.functions.split import fold_of, is_train
 from wideml.operators import metrics
-from wideml.operators.batched_logistic import LogitSpec, fit_logistic_batch, score_logistic_batch
+from wideml.operators.batched_logistic import LogitFit, LogitSpec, fit_logistic_batch, score_logistic_batch
 from wideml.operators.moments import moments_by_group, principal_components
+from wideml.operators.ranking import gains
 from wideml.operators.scaler import scale_factors
 from wideml.plans.comparison import (
     CELL_SCHEMA,
@@ -394,33 +395,49 @@ def cv_auc_grid(spark: SparkSession, tables: str, penalty: str = "l2") -> DataFr
               "min_auc double, max_auc double")
 
 
+def _tuned(typed: DataFrame, seeds, penalty: str) -> list[LogitFit]:
+    """For each target and seed, the penalty with the best mean fold AUC, refitted on all training rows."""
+    best = {}
+    for (t, s, lam), values in _cv_grid(typed, seeds, penalty).items():
+        vals = [v for v in values if v is not None]
+        mean = float(np.mean(vals)) if vals else float("-inf")
+        cur = best.get((t, s))
+        if cur is None or mean > cur[1] or (mean == cur[1] and lam < cur[0]):
+            best[(t, s)] = (lam, mean)
+    specs = [LogitSpec(key=(t, s), target=t, features=tuple(sv.reduced_features(t)), seed=s,
+                       penalty=penalty, reg=best[(t, s)][0])
+             for t in sv.TARGETS for s in seeds]
+    return fit_logistic_batch(typed, specs, KEY)
+
+
 def penalty_sweep(spark: SparkSession, tables: str, penalty: str = "l2") -> DataFrame:
     """Cross-validated choice of penalty strength, then train and test AUC of the refit."""
     typed = typed_rows(spark, tables)
     seeds = seeds_of(spark, tables)
     with persisted(typed):
+        typed.count()
         start = time.time()
-        grid = _cv_grid(typed, seeds, penalty)
-        best = {}
-        for (t, s, lam), values in grid.items():
-            vals = [v for v in values if v is not None]
-            mean = float(np.mean(vals)) if vals else float("-inf")
-            cur = best.get((t, s))
-            if cur is None or mean > cur[1] or (mean == cur[1] and lam < cur[0]):
-                best[(t, s)] = (lam, mean)
-        specs = [LogitSpec(key=(t, s), target=t, features=tuple(sv.reduced_features(t)), seed=s,
-                           penalty=penalty, reg=best[(t, s)][0])
-                 for t in sv.TARGETS for s in seeds]
-        fits = fit_logistic_batch(typed, specs, KEY)
-        seconds = (time.time() - start) / max(len(specs), 1)
+        fits = _tuned(typed, seeds, penalty)
+        seconds = (time.time() - start) / max(len(fits), 1)
         auc = _auc_of(fits, typed, ("train", "test"))
-    rows = [(spec.key[0], spec.key[1], penalty, spec.reg, auc.get((m, "train")),
-             auc.get((m, "test")), seconds) for m, spec in enumerate(specs)]
+    rows = [(*fit.spec.key, penalty, fit.spec.reg, auc.get((m, "train")),
+             auc.get((m, "test")), seconds) for m, fit in enumerate(fits)]
     return spark.createDataFrame(
         rows, "target string, seed bigint, penalty string, reg_param double, "
               "train_auc double, test_auc double, fit_seconds double")
 
 
+def risk_deciles(spark: SparkSession, tables: str) -> DataFrame:
+    """How many test cases of each target are found by following the highest ridge risks first."""
+    typed = typed_rows(spark, tables, materialize=True)
+    fits = _tuned(typed, seeds_of(spark, tables), "l2")
+    cells = F.array(*(F.struct(F.lit(t).alias("target"), F.lit(s).cast("bigint").alias("seed")) for t, s in (fit.spec.key for fit in fits)))
+    scored = score_logistic_batch(typed, fits, KEY, parts=("test",)).select(
+        cells[F.col("model")].alias("cell"), F.col("key").alias(KEY), "label", (1 / (1 + F.exp(-F.col("margin")))).alias("risk"))
+    table = gains(scored.select("cell.*", KEY, "label", "risk"), ["target", "seed"], "risk", "label", KEY)
+    return table.withColumnRenamed("rows", "respondents")
+
+
 def ridge_sweep(spark: SparkSession, tables: str) -> DataFrame:
     return penalty_sweep(spark, tables, "l2")
 
@@ -500,6 +517,7 @@ def _pca_results(spark, tables, ks):
     typed = typed_rows(spark, tables)
     seeds = seeds_of(spark, tables)
     with persisted(typed):
+        typed.count()
         start = time.time()
         specs = _pca_specs(typed, seeds, ks)
         fits = fit_logistic_batch(typed, specs, KEY)
