@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from wideml.operators import batched_logistic
 from wideml.operators.batched_logistic import LogitSpec, fit_logistic_batch, score_logistic_batch
 
 
@@ -36,7 +37,7 @@ def test_unpenalised_and_ridge_match_newton_reference(spark):
     fits = fit_logistic_batch(df, specs, "id")
     for fit, reg in zip(fits, (0.0, 0.1)):
         ref = newton_logistic(x, y, reg)
-        assert fit.converged
+        assert not fit.separable
         assert fit.intercept == pytest.approx(ref[0], rel=1e-6, abs=1e-8)
         assert np.allclose(fit.coefficients, ref[1:], rtol=1e-6, atol=1e-8)
 
@@ -65,3 +66,47 @@ def test_keyed_splits_and_scores(spark):
     counts = {r["part"]: r["count"] for r in scores}
     assert counts["train"] + counts["test"] == 600
     assert fits[0].rows == counts["train"]
+
+
+@pytest.mark.parametrize("kind", ["complete", "on the edge"])
+def test_separable_data_is_recognised(spark, kind):
+    # Made up: b tells the classes apart, or, on the edge, only those rows where it isn't 0.
+    rng = np.random.default_rng(2)
+    x = np.column_stack([rng.normal(size=300), rng.integers(-1, 2, 300)])
+    if kind == "complete":
+        x[x[:, 1] == 0, 1] = 1
+    y = np.where(x[:, 1] == 0, rng.random(300) < 1 / (1 + np.exp(-x[:, 0])), x[:, 1] > 0).astype(int)
+    df = spark.createDataFrame([(k, float(a), float(b), int(t)) for k, ((a, b), t) in enumerate(zip(x, y))], "id bigint, a double, b double, y int")
+    fit, ridge = fit_logistic_batch(df, [LogitSpec(key=(p,), target="y", features=("a", "b"), penalty=p, reg=1e-6) for p in ("none", "l2")], "id")
+    assert fit.separable and not ridge.separable
+    assert np.allclose([fit.intercept, *fit.coefficients], [ridge.intercept, *ridge.coefficients], rtol=1e-5, atol=1e-6)
+    right = (fit.intercept + x @ fit.coefficients > 0) == (y == 1)
+    assert right[x[:, 1] != 0].all()
+
+
+def test_nearly_separable_data_has_a_maximum(spark):
+    # Made up: one row of 400 lies on the wrong side.
+    x = np.linspace(-2, 2, 400)
+    y = (x > 0).astype(int)
+    y[190] = 1
+    df = spark.createDataFrame([(k, float(a), int(t)) for k, (a, t) in enumerate(zip(x, y))], "id bigint, a double, y int")
+    fit = fit_logistic_batch(df, [LogitSpec(key=(1,), target="y", features=("a",))], "id")[0]
+    assert not fit.separable
+    p = 1 / (1 + np.exp(-(fit.intercept + x * fit.coefficients[0])))
+    assert abs(np.sum(p - y)) < 1e-5 and abs(np.sum((p - y) * x)) < 1e-5
+
+
+def test_sums_of_many_tasks_are_added_in_two_steps(spark, monkeypatch):
+    df, _, _ = _data(spark)
+    spec = LogitSpec(key=(1,), target="y", features=("a", "b", "c"))
+    once = fit_logistic_batch(df, [spec], "id")[0]
+    monkeypatch.setattr(batched_logistic, "FAN_IN", 2)
+    twice = fit_logistic_batch(df, [spec], "id")[0]
+    assert np.allclose(once.coefficients, twice.coefficients, rtol=1e-9)
+
+
+def test_a_fit_without_an_end_is_an_error(spark, monkeypatch):
+    df, _, _ = _data(spark)
+    monkeypatch.setattr(batched_logistic, "MAX_PASSES", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fit_logistic_batch(df, [LogitSpec(key=(1,), target="y", features=("a", "b", "c"))], "id")

@@ -17,8 +17,12 @@ Objective, as in Spark ML with ``standardization=True``: mean log-loss plus
 intercept is not penalised. Internally the features are centred and scaled by
 ``s_j``, which leaves the penalty a plain norm; features with zero deviation get
 weight 0. L1 uses proximal Newton steps with coordinate descent on the
-quadratic model, batched over models. Unpenalised fits on separable data have
-no finite optimum; they are reported as not converged.
+quadratic model, batched over models.
+
+The likelihood of separable data has no maximum: it grows without end along
+some direction. Each pass looks for such a direction. A model that has one is
+marked ``separable`` and gets the ridge penalty ``VANISHING``, whose optimum is
+finite, unique and close to the limit that ever smaller penalties lead to.
 
 Row membership: a model trains on all rows, or the train part of a keyed split
 (``seed``), optionally without one cross-validation fold.
@@ -26,16 +30,26 @@ Row membership: a model trains on all rows, or the train part of a keyed split
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wideml.functions.split import TRAIN_SHARE_BUCKETS, fold_of, hash_bucket
+from wideml.session import persisted
+
+PARTITION_ROWS = 20_000
+# Tasks whose sums are added together first.
+FAN_IN = 64
+# Far above what the fits need; reaching it is an error, not a result.
+MAX_PASSES = 1000
+# Standardised ridge penalty of separable models, and the share of a step that counts as none.
+VANISHING = 1e-6
+ON_THE_EDGE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -65,10 +79,9 @@ class LogitFit:
     spec: LogitSpec
     intercept: float
     coefficients: np.ndarray  # original units: per feature, or per projected column
-    converged: bool
+    separable: bool  # no finite maximum; see the module's docstring
     iterations: int
     rows: int
-    extra: dict = field(default_factory=dict)
 
 
 def _member_columns(specs: Sequence[LogitSpec], key_col: str):
@@ -103,88 +116,111 @@ def _prepare(df: DataFrame, specs: Sequence[LogitSpec], key_col: str, columns: S
     return base.withColumns(cols) if cols else base
 
 
-_PARTIAL_SCHEMA = T.StructType(
-    [
-        T.StructField("model", T.IntegerType()),
-        T.StructField("n", T.DoubleType()),
-        T.StructField("loss", T.DoubleType()),
-        T.StructField("vec", T.ArrayType(T.DoubleType())),
-        T.StructField("mat", T.ArrayType(T.DoubleType())),
-    ]
-)
+_PARTIAL = "model int, slot int, n double, loss double, vec array<double>, mat array<double>, edge array<double>"
+_COLUMNS = ["model", "slot", "n", "loss", "vec", "mat", "edge"]
 
 
-def _moments_pass(prepared: DataFrame, specs: list[LogitSpec]):
-    """Per model: row count, feature sums and sums of squares."""
-    def run(batches):
-        acc = {}
-        for pdf in batches:
-            for m, spec in enumerate(specs):
-                mask = _rows_mask(pdf, spec)
-                if not mask.any():
-                    continue
-                x = spec.design(pdf, mask)
-                n, s, q = acc.get(m, (0.0, 0.0, 0.0))
-                acc[m] = (n + len(x), s + x.sum(axis=0), q + (x * x).sum(axis=0))
-        out = [
-            {"model": m, "n": n, "loss": 0.0, "vec": np.asarray(s, float).tolist(),
-             "mat": np.asarray(q, float).tolist()}
-            for m, (n, s, q) in acc.items()
-        ]
-        yield pd.DataFrame(out, columns=["model", "n", "loss", "vec", "mat"])
-    return _reduce(prepared.mapInPandas(run, _PARTIAL_SCHEMA))
-
-
-def _reduce(partials: DataFrame) -> dict[int, tuple[float, float, np.ndarray, np.ndarray]]:
-    """Sum partial results per model (one grouped reduction, one row per model)."""
-    def add(pdf: pd.DataFrame) -> pd.DataFrame:
-        vec = np.sum(np.stack(pdf["vec"].to_numpy()), axis=0)
-        mat = np.sum(np.stack(pdf["mat"].to_numpy()), axis=0)
-        return pd.DataFrame({"model": [int(pdf["model"].iloc[0])], "n": [pdf["n"].sum()],
-                             "loss": [pdf["loss"].sum()], "vec": [vec.tolist()],
-                             "mat": [mat.tolist()]})
-    rows = partials.groupBy("model").applyInPandas(add, _PARTIAL_SCHEMA).collect()
-    return {r["model"]: (r["n"], r["loss"], np.array(r["vec"]), np.array(r["mat"])) for r in rows}
-
-
-def _newton_pass(prepared: DataFrame, specs, active, means, scales, weights):
-    """Loss, gradient and Hessian (standardised space) of every active model."""
-    plan = {m: (specs[m], means[m], scales[m], weights[m]) for m in active}
+@dataclass
+class _Sums:
+    """What one pass adds up for a model; ``edge`` holds maxima instead."""
+
+    n: float
+    loss: float
+    vec: np.ndarray
+    mat: np.ndarray
+    edge: np.ndarray
 
+    def plus(self, other: _Sums) -> _Sums:
+        return _Sums(self.n + other.n, self.loss + other.loss, self.vec + other.vec, self.mat + other.mat, np.maximum(self.edge, other.edge))
+
+    def row(self, model: int, slot: int) -> tuple:
+        return model, slot, self.n, self.loss, self.vec.tolist(), self.mat.ravel().tolist(), self.edge.tolist()
+
+
+def _pass(prepared: DataFrame, slots: int, specs: dict[int, LogitSpec],
+          measure: Callable[[int, np.ndarray, np.ndarray], _Sums]) -> dict[int, _Sums]:
+    """One pass over the rows: ``measure(model, x, y)`` of every model's rows, added up.
+
+    Tasks add up their own rows. Their results are added by ``slots`` groups of
+    tasks first, so that no task receives one from every partition.
+    """
     def run(batches):
-        acc = {}
+        from pyspark import TaskContext
+
+        slot = TaskContext.get().partitionId() % slots
+        sums: dict[int, _Sums] = {}
         for pdf in batches:
-            for m, (spec, mu, sd, w) in plan.items():
+            for m, spec in specs.items():
                 mask = _rows_mask(pdf, spec)
-                if not mask.any():
-                    continue
-                x = spec.design(pdf, mask)
-                y = pdf.loc[mask, spec.target].to_numpy(dtype=float)
-                z = np.where(sd > 0, (x - mu) / np.where(sd > 0, sd, 1.0), 0.0)
-                zt = np.hstack([np.ones((len(z), 1)), z])
-                eta = zt @ w
-                p = 1.0 / (1.0 + np.exp(-eta))
-                loss = np.sum(np.logaddexp(0.0, eta) - y * eta)
-                g = zt.T @ (p - y)
-                h = (zt * (p * (1.0 - p))[:, None]).T @ zt
-                n0, l0, g0, h0 = acc.get(m, (0.0, 0.0, 0.0, 0.0))
-                acc[m] = (n0 + len(z), l0 + loss, g0 + g, h0 + h)
-        out = [
-            {"model": m, "n": n, "loss": loss, "vec": np.asarray(g).tolist(),
-             "mat": np.asarray(h).ravel().tolist()}
-            for m, (n, loss, g, h) in acc.items()
-        ]
-        yield pd.DataFrame(out, columns=["model", "n", "loss", "vec", "mat"])
-
-    return _reduce(prepared.mapInPandas(run, _PARTIAL_SCHEMA))
-
-
-def _penalty(spec: LogitSpec, w: np.ndarray) -> float:
-    if spec.penalty == "l2":
-        return 0.5 * spec.reg * float(np.sum(w[1:] ** 2))
-    if spec.penalty == "l1":
-        return spec.reg * float(np.sum(np.abs(w[1:])))
-    return 0.0
+                if mask.any():
+                    part = measure(m, spec.design(pdf, mask), pdf.loc[mask, spec.target].to_numpy(dtype=float))
+                    sums[m] = sums[m].plus(part) if m in sums else part
+        yield pd.DataFrame([part.row(m, slot) for m, part in sums.items()], columns=_COLUMNS)
+
+    def added(pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = [_Sums(r.n, r.loss, r.vec, r.mat, r.edge) for r in pdf.itertuples()]
+        return pd.DataFrame([reduce(_Sums.plus, parts).row(int(pdf["model"].iloc[0]), 0)], columns=_COLUMNS)
+
+    partial = prepared.mapInPandas(run, _PARTIAL)
+    if slots > 1:
+        partial = partial.groupBy("model", "slot").applyInPandas(added, _PARTIAL)
+    rows = partial.groupBy("model").applyInPandas(added, _PARTIAL).collect()
+    return {r["model"]: _Sums(r["n"], r["loss"], *(np.array(r[c]) for c in ("vec", "mat", "edge"))) for r in rows}
+
+
+def _moments(m: int, x: np.ndarray, y: np.ndarray) -> _Sums:
+    """Row count, feature sums and sums of squares."""
+    return _Sums(float(len(x)), 0.0, x.sum(axis=0), (x * x).sum(axis=0), np.zeros(0))
+
+
+@dataclass
+class _State:
+    """Where the fit of one model stands; weights are those of standardised features, intercept first."""
+
+    mean: np.ndarray
+    scale: np.ndarray
+    penalty: str
+    reg: float
+    weights: np.ndarray
+    step: np.ndarray  # the last step taken
+    before: tuple[float, np.ndarray] | None = None  # objective and weights before it
+    iterations: int = 0
+    separable: bool = False
+    done: bool = False
+
+    def measure(self, x: np.ndarray, y: np.ndarray) -> _Sums:
+        """Loss, gradient and Hessian, and how far the last step and the weights lead rows to their own side."""
+        z = np.where(self.scale > 0, (x - self.mean) / np.where(self.scale > 0, self.scale, 1.0), 0.0)
+        z = np.hstack([np.ones((len(z), 1)), z])
+        eta, side = z @ self.weights, 2 * y - 1
+        p = 1.0 / (1.0 + np.exp(-eta))
+        along = side * (z @ self.step)
+        return _Sums(float(len(z)), float(np.sum(np.logaddexp(0.0, eta) - y * eta)), z.T @ (p - y), (z * (p * (1.0 - p))[:, None]).T @ z,
+                     np.array([along.max(), (-along).max(), (-side * eta).max()]))
+
+    def penalised(self, loss: float) -> float:
+        w = self.weights[1:]
+        return loss + {"l2": 0.5 * self.reg * float(w @ w), "l1": self.reg * float(np.abs(w).sum())}.get(self.penalty, 0.0)
+
+    def is_separated(self, edge: np.ndarray) -> bool:
+        """Whether the likelihood has no maximum: some direction leads no row away from its own side.
+
+        That shows in the weights, once they put every row on its own side, or
+        in a step that improves some rows and worsens none by more than rounding.
+        """
+        ahead, back, wrong = edge
+        return self.penalty == "none" and bool(wrong < 0 or (ahead > 0 and back <= ON_THE_EDGE * ahead))
+
+    def take(self, step: np.ndarray, objective: float, tol: float) -> None:
+        self.before, self.step = (objective, self.weights), step
+        self.weights = self.weights + step
+        self.done = bool(np.max(np.abs(step)) < tol)
+
+    def halve(self, tol: float) -> None:
+        """Go back half of the last step, which went too far."""
+        self.step = self.step * 0.5
+        self.done = bool(np.max(np.abs(self.step)) < tol)
+        self.weights = self.before[1] + (0 if self.done else self.step)
 
 
 def _l1_steps(hs, gs, ws, regs, free, sweeps=500, tol=1e-13):
@@ -220,120 +256,87 @@ def _l1_steps(hs, gs, ws, regs, free, sweeps=500, tol=1e-13):
     return delta
 
 
-def fit_logistic_batch(
-    df: DataFrame,
-    specs: Sequence[LogitSpec],
-    key_col: str,
-    max_iter: int = 60,
-    tol: float = 1e-10,
-) -> list[LogitFit]:
-    """Fit every model of ``specs`` over ``df``; results in ``specs`` order."""
+def fit_logistic_batch(df: DataFrame, specs: Sequence[LogitSpec], key_col: str, tol: float = 1e-10) -> list[LogitFit]:
+    """Fit every model of ``specs`` over ``df``; results in ``specs`` order.
+
+    ``df`` is read twice, so persist it if that is costly. Raises if a fit
+    doesn't converge.
+    """
     specs = list(specs)
     if not specs:
         return []
     columns = sorted({c for s in specs for c in (*s.features, s.target)})
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    prepared = _prepare(df, specs, key_col, columns).repartition(parallelism, key_col)
-    prepared.persist()
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, df.count() // PARTITION_ROWS)
+    with persisted(_prepare(df, specs, key_col, columns).repartition(parts, key_col)) as prepared:
+        return _fit(prepared, -(-parts // FAN_IN), specs, tol)
+
+
+def _newton_step(state: _State, sums: _Sums, free: np.ndarray) -> np.ndarray:
+    """The step of a plain or ridge model."""
+    reg = np.zeros(len(free))
+    if state.penalty == "l2":
+        reg[1:] = state.reg
+    a = (sums.mat.reshape(len(free), -1) / sums.n + np.diag(reg))[np.ix_(free, free)] + 1e-12 * np.eye(int(free.sum()))
+    b = (sums.vec / sums.n + reg * state.weights)[free]
+    step = np.zeros(len(free))
     try:
-        return _fit(prepared, specs, max_iter, tol)
-    finally:
-        prepared.unpersist()
-
-
-def _fit(prepared: DataFrame, specs: list[LogitSpec], max_iter: int, tol: float) -> list[LogitFit]:
-    moments = _moments_pass(prepared, specs)
-    means, scales, counts = {}, {}, {}
+        step[free] = -np.linalg.solve(a, b)
+    except np.linalg.LinAlgError:
+        step[free] = -np.linalg.lstsq(a, b, rcond=None)[0]
+    return step
+
+
+def _lasso_steps(states: list[_State], sums: list[_Sums], free: list[np.ndarray]) -> list[np.ndarray]:
+    """The steps of L1 models, found together in arrays padded to one width."""
+    count, width = len(states), max(map(len, free))
+    hs, gs, ws, fr = np.zeros((count, width, width)), np.zeros((count, width)), np.zeros((count, width)), np.zeros((count, width), dtype=bool)
+    for i, (state, part, own) in enumerate(zip(states, sums, free)):
+        d = len(own)
+        hs[i, :d, :d], gs[i, :d], ws[i, :d], fr[i, :d] = part.mat.reshape(d, d) / part.n, part.vec / part.n, state.weights, own
+    steps = _l1_steps(hs, gs, ws, np.array([s.reg for s in states]), fr)
+    return [step[: len(own)] for step, own in zip(steps, free)]
+
+
+def _fit(prepared: DataFrame, slots: int, specs: list[LogitSpec], tol: float) -> list[LogitFit]:
+    moments = _pass(prepared, slots, dict(enumerate(specs)), _moments)
+    states = {}
     for m, spec in enumerate(specs):
-        empty = np.zeros(spec.width())
-        n, _, s, q = moments.get(m, (0.0, 0.0, empty, empty))
-        counts[m] = n
-        mu = s / n if n else np.zeros_like(s)
-        var = (q - n * mu * mu) / (n - 1) if n > 1 else np.zeros_like(s)
-        sd = np.sqrt(np.maximum(var, 0.0))
-        sd[sd < 1e-12 * np.maximum(1.0, np.abs(mu))] = 0.0
-        means[m], scales[m] = mu, sd
-    weights = {m: np.zeros(s.width() + 1) for m, s in enumerate(specs)}
-    previous = {m: None for m in range(len(specs))}  # (objective, weights, step)
-    done = {m: counts[m] == 0 for m in range(len(specs))}
-    converged = {m: False for m in range(len(specs))}
-    iterations = {m: 0 for m in range(len(specs))}
-    for _ in range(max_iter):
-        active = [m for m in range(len(specs)) if not done[m]]
+        width = spec.width()
+        n, s, q = (moments[m].n, moments[m].vec, moments[m].mat) if m in moments else (0.0, np.zeros(width), np.zeros(width))
+        mean = s / max(n, 1)
+        scale = np.sqrt(np.maximum((q - n * mean * mean) / max(n - 1, 1), 0.0))
+        scale[scale < 1e-12 * np.maximum(1.0, np.abs(mean))] = 0.0
+        states[m] = _State(mean, scale, spec.penalty, spec.reg, np.zeros(width + 1), np.zeros(width + 1), done=n == 0)
+    for _ in range(MAX_PASSES):
+        active = {m: s for m, s in states.items() if not s.done}
         if not active:
             break
-        stats = _newton_pass(prepared, specs, active, means, scales, weights)
-        newton, l1 = [], []
-        for m in active:
-            spec = specs[m]
-            n, loss, g, h = stats[m]
-            dim = len(g)
-            h = h.reshape(dim, dim)
-            objective = loss / n + _penalty(spec, weights[m])
-            prev = previous[m]
-            if prev is not None and objective > prev[0] + 1e-12 * max(1.0, abs(prev[0])):
-                # Backtrack: halve the last step and evaluate again.
-                step = prev[2] * 0.5
-                weights[m] = prev[1] + step
-                previous[m] = (prev[0], prev[1], step)
-                if np.max(np.abs(step)) < tol:
-                    weights[m] = prev[1]
-                    done[m] = converged[m] = True
-                continue
-            iterations[m] += 1
-            free = np.concatenate([[True], scales[m] > 0])
-            hb = h / n
-            gb = g / n
-            if spec.penalty == "l1":
-                l1.append((m, hb, gb, free))
+        sums = _pass(prepared, slots, {m: specs[m] for m in active}, lambda m, x, y: active[m].measure(x, y))
+        lasso = []
+        for m, state in active.items():
+            if state.is_separated(sums[m].edge):
+                state.separable, state.penalty, state.reg, state.before = True, "l2", VANISHING, None
+            objective = state.penalised(sums[m].loss / sums[m].n)
+            if state.before and objective > state.before[0] + 1e-12 * max(1.0, abs(state.before[0])):
+                state.halve(tol)
                 continue
-            reg = np.zeros(dim)
-            if spec.penalty == "l2":
-                reg[1:] = spec.reg
-            a = hb + np.diag(reg)
-            b = gb + reg * weights[m]
-            a_free = a[np.ix_(free, free)] + 1e-12 * np.eye(int(free.sum()))
-            step = np.zeros(dim)
-            try:
-                step[free] = -np.linalg.solve(a_free, b[free])
-            except np.linalg.LinAlgError:
-                step[free] = -np.linalg.lstsq(a_free, b[free], rcond=None)[0]
-            newton.append((m, step, objective))
-        if l1:
-            width = max(len(x[2]) for x in l1)
-            hs = np.zeros((len(l1), width, width))
-            gs = np.zeros((len(l1), width))
-            ws = np.zeros((len(l1), width))
-            fr = np.zeros((len(l1), width), dtype=bool)
-            regs = np.zeros(len(l1))
-            for i, (m, hb, gb, free) in enumerate(l1):
-                d = len(gb)
-                hs[i, :d, :d] = hb
-                gs[i, :d] = gb
-                ws[i, :d] = weights[m]
-                fr[i, :d] = free
-                regs[i] = specs[m].reg
-            steps = _l1_steps(hs, gs, ws, regs, fr)
-            for i, (m, hb, gb, free) in enumerate(l1):
-                d = len(gb)
-                n, loss, _, _ = stats[m]
-                newton.append((m, steps[i, :d], loss / n + _penalty(specs[m], weights[m])))
-        for m, step, objective in newton:
-            previous[m] = (objective, weights[m].copy(), step)
-            weights[m] = weights[m] + step
-            if np.max(np.abs(step)) < tol:
-                done[m] = converged[m] = True
-            elif np.max(np.abs(weights[m])) > 1e6:
-                done[m] = True  # diverging (separable data): no finite optimum
+            state.iterations += 1
+            free = np.append(True, state.scale > 0)
+            if state.penalty == "l1":
+                lasso.append((state, sums[m], free, objective))
+            else:
+                state.take(_newton_step(state, sums[m], free), objective, tol)
+        if lasso:
+            for (state, _, _, objective), step in zip(lasso, _lasso_steps(*(list(c) for c in list(zip(*lasso))[:3]))):
+                state.take(step, objective, tol)
+    else:
+        raise RuntimeError(f"{sum(not s.done for s in states.values())} logistic fits did not converge in {MAX_PASSES} passes")
     fits = []
     for m, spec in enumerate(specs):
-        w = weights[m]
-        sd = scales[m]
-        safe = np.where(sd > 0, sd, 1.0)
-        coef = np.where(sd > 0, w[1:] / safe, 0.0)
-        intercept = w[0] - float(np.sum(coef * means[m]))
-        fits.append(LogitFit(spec, float(intercept), coef, bool(converged[m]), iterations[m],
-                             int(counts[m])))
+        state = states[m]
+        coefficients = np.where(state.scale > 0, state.weights[1:] / np.where(state.scale > 0, state.scale, 1.0), 0.0)
+        intercept = float(state.weights[0] - coefficients @ state.mean)
+        fits.append(LogitFit(spec, intercept, coefficients, state.separable, state.iterations, int(moments[m].n) if m in moments else 0))
     return fits
 
 

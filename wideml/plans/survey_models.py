@@ -284,11 +284,11 @@ def _recorded_cells(spark: SparkSession, state_dir: str) -> set[tuple]:
 # Logistic regression weights on all rows
 
 
-def _coefficient_rows(fits, with_selected=False, null_unconverged=False):
+def _coefficient_rows(fits, with_selected=False, null_separable=False):
     rows = []
     for fit in fits:
         target = fit.spec.target
-        ok = fit.converged or not null_unconverged
+        ok = not fit.separable or not null_separable
         terms = [("intercept", fit.intercept)] + list(zip(fit.spec.features, fit.coefficients))
         for term, value in terms:
             v = float(value) if ok else None
@@ -304,8 +304,8 @@ def logistic_coefficients(spark: SparkSession, tables: str) -> DataFrame:
     typed = typed_rows(spark, tables)
     specs = [LogitSpec(key=(t,), target=t, features=tuple(sv.reduced_features(t)))
              for t in sv.TARGETS]
-    fits = fit_logistic_batch(typed, specs, KEY, max_iter=100)
-    return spark.createDataFrame(_coefficient_rows(fits, null_unconverged=True),
+    fits = fit_logistic_batch(typed, specs, KEY)
+    return spark.createDataFrame(_coefficient_rows(fits, null_separable=True),
                                  "target string, term string, coefficient double")
 
 
@@ -313,7 +313,7 @@ def ridge_coefficients(spark: SparkSession, tables: str, reg: float = 0.01) -> D
     typed = typed_rows(spark, tables)
     specs = [LogitSpec(key=(t,), target=t, features=tuple(sv.reduced_features(t)),
                        penalty="l2", reg=reg) for t in sv.TARGETS]
-    fits = fit_logistic_batch(typed, specs, KEY, max_iter=100)
+    fits = fit_logistic_batch(typed, specs, KEY)
     return spark.createDataFrame(_coefficient_rows(fits),
                                  "target string, term string, coefficient double")
 
@@ -322,7 +322,7 @@ def lasso_features(spark: SparkSession, tables: str, reg: float = 0.01) -> DataF
     typed = typed_rows(spark, tables)
     specs = [LogitSpec(key=(t,), target=t, features=tuple(sv.reduced_features(t)),
                        penalty="l1", reg=reg) for t in sv.TARGETS]
-    fits = fit_logistic_batch(typed, specs, KEY, max_iter=100)
+    fits = fit_logistic_batch(typed, specs, KEY)
     return spark.createDataFrame(_coefficient_rows(fits, with_selected=True),
                                  "target string, term string, coefficient double, selected boolean")
 
