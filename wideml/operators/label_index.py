@@ -17,14 +17,19 @@ from wideml.session import literal_table
 MAX_CLASSES = 10_000
 
 
-def label_index(df: DataFrame, label_col: str = "label") -> DataFrame:
+def label_index(df: DataFrame, label_col: str = "label", keep_missing: bool = False) -> DataFrame:
     """One row per distinct label: ``label, records, share, label_index``.
 
+    Rows without a label are left out. With ``keep_missing`` they get a row
+    with a null label and one more index, after those of all labels.
+
     Counting is one partial aggregation; only the distinct labels (one per
     class) meet in the final ordering window.
     """
     counts = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("records"))
-    order = Window.orderBy(F.desc("records"), F.asc(label_col))
+    if not keep_missing:
+        counts = counts.where(F.col(label_col).isNotNull())
+    order = Window.orderBy(F.col(label_col).isNull(), F.desc("records"), F.asc(label_col))
     everything = Window.partitionBy()
     return counts.select(
         F.col(label_col).alias("label"),

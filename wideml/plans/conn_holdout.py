@@ -68,6 +68,15 @@ def label_index_table(spark: SparkSession, tables: str) -> DataFrame:
     return label_index(typed_records(spark, tables))
 
 
+def label_index_with_missing(spark: SparkSession, tables: str) -> DataFrame:
+    """Classes of all records whose features parse; those without a label share the last index."""
+    checked = conn.validated(conn.kept_deliveries(conn.read_conn_records(spark, table_path(tables, CONN_RECORDS))))
+    parsed = " AND ".join(f"`{f}` IS NOT NULL" for f in conn.FEATURES)
+    # The first term is always true; it keeps the parse from running twice.
+    rows = checked.where(f"is_valid IS NOT NULL AND {parsed}").select(F.col("clean_label").alias("label"))
+    return label_index(rows, keep_missing=True).select("label", "records", "label_index")
+
+
 def split_assignment(spark: SparkSession, tables: str) -> DataFrame:
     """``run, seed, conn_id, part`` for every holdout run and valid record."""
     runs = holdout_runs(spark, tables)

@@ -16,7 +16,7 @@ import time
 
 from pyspark.sql import SparkSession
 
-from wideml.plans import conn_holdout, ranking, survey_models
+from wideml.plans import backtest, conn_holdout, detectors, ranking, survey_models, unlabelled
 from wideml.plans.reports import write_report
 from wideml.session import persisted
 from wideml.sources import connections as conn
@@ -42,6 +42,12 @@ def survey_typed(spark: SparkSession, tables: str, out: str) -> None:
     sv.quarantined_survey(raw, codebook).write.mode("overwrite").parquet(f"{out}/survey_quarantine")
 
 
+def conn_unlabelled_scoring(spark: SparkSession, tables: str, out: str) -> None:
+    """Save the better classifier and write the classes that it gives to unlabelled records."""
+    scored = unlabelled.unlabelled_scoring(spark, tables, f"{out}/model")
+    scored.write.mode("overwrite").parquet(f"{out}/conn_unlabelled_scoring")
+
+
 def _holdout_job(log_fn):
     def run(spark: SparkSession, tables: str, out: str) -> None:
         start = time.time()
@@ -81,6 +87,10 @@ JOBS = {
     "survey_pearson_ranking": _report_job(ranking.survey_pearson_ranking),
     "survey_pearson_ranking_wide": _report_job(ranking.survey_pearson_ranking_wide),
     "survey_chi_square_ranking": _report_job(ranking.survey_chi_square_ranking),
+    "survey_feature_report": _report_job(ranking.survey_feature_report),
+    "conn_unlabelled_scoring": conn_unlabelled_scoring,
+    "conn_category_detectors": _report_job(detectors.category_detectors),
+    "conn_weekly_backtest": _report_job(backtest.weekly_backtest),
 }
 
 
