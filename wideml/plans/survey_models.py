@@ -17,7 +17,6 @@ buckets; folds use ``md5('fold:<seed>:<respondent_id>')`` modulo 5.
 
 from __future__ import annotations
 
-import hashlib
 import time
 
 import numpy as np
@@ -41,7 +40,7 @@ from wideml.plans.comparison import (
     naive_bayes_scores,
 )
 from wideml.plans.tables import STUDY_SEEDS, SURVEY_ITEMS, SURVEY_RESPONSES, table_path
-from wideml.session import checkpoint_dir, persisted, state_path
+from wideml.session import checkpoint_dir, fingerprint, persisted, state_path
 from wideml.sources import survey as sv
 from wideml.sources.seeds import sweep_seeds
 
@@ -214,20 +213,6 @@ def seed_stability(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def _input_fingerprint(spark: SparkSession, tables: str) -> str:
-    """Identify the inputs by name, size and modification time of their files."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for name in (SURVEY_RESPONSES, SURVEY_ITEMS, STUDY_SEEDS):
-        path = jvm.org.apache.hadoop.fs.Path(table_path(tables, name))
-        fs = path.getFileSystem(conf)
-        for status in fs.listStatus(path) if fs.getFileStatus(path).isDirectory() else [
-                fs.getFileStatus(path)]:
-            parts.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:16]
-
-
 def sweep_resume(spark: SparkSession, tables: str, state_dir: str | None = None) -> DataFrame:
     """The three-model comparison as a restartable job.
 
@@ -238,7 +223,8 @@ def sweep_resume(spark: SparkSession, tables: str, state_dir: str | None = None)
     overwrites its own folder, so a cell is never recorded twice.
     """
     if state_dir is None:
-        state_dir = state_path(spark, f"survey-sweep-{RESULTS_VERSION}-{_input_fingerprint(spark, tables)}")
+        inputs = [table_path(tables, name) for name in (SURVEY_RESPONSES, SURVEY_ITEMS, STUDY_SEEDS)]
+        state_dir = state_path(spark, f"survey-sweep-{RESULTS_VERSION}-{fingerprint(spark, inputs)}")
     typed = typed_rows(spark, tables)
     seeds = seeds_of(spark, tables)
     all_cells = [(m, t, s) for m in MODELS for t in sv.TARGETS for s in seeds]

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import contextlib
+import hashlib
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +70,17 @@ def state_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}"
 
 
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """Identify input files by their names, sizes and modification times."""
+    parts = []
+    for name in paths:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found = fs.listStatus(path)  # a file lists itself
+        parts += [f"{f.getPath().toString()}:{f.getLen()}:{f.getModificationTime()}" for f in found]
+    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
 def by_key(df: DataFrame, key: str) -> DataFrame:
     """Spread ``df`` over partitions in an order that depends on its rows alone.
 

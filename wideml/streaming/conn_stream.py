@@ -1,14 +1,11 @@
 """Structured Streaming over connection records.
 
-``validate_stream`` reads raw records as they arrive and appends valid records
-and quarantined ones to two Parquet sinks. Inside each micro-batch the
-earliest delivery per ``conn_id`` is kept (the batch rule of
-:mod:`wideml.sources.connections`); a ``conn_id`` already written by an
-earlier batch is dropped however late its repeat arrives, by an anti join
-against the ids in the sinks. Each batch writes to its own ``batch=<id>``
-folder with overwrite, so a replayed batch after a restart replaces its own
-output: nothing is lost or written twice, and progress lives in the
-checkpoint folder of the query.
+``validate_stream`` reads raw records as they arrive. Each micro-batch appends
+the earliest delivery of each of its connections to a log, in a folder of its
+own that a replay after a restart replaces, so nothing is lost or written
+twice. A batch never reads what earlier ones wrote. Once the source is drained,
+the log is settled: of all deliveries of a connection the earliest counts,
+whatever order they came in, and valid and invalid records go to their sinks.
 
 Window counts and scoring read the valid sink as a stream (a bronze/silver
 chain): counts are stateful aggregations without a watermark, so late
@@ -27,7 +24,7 @@ from wideml.operators.label_index import class_names, label_index, with_class_in
 from wideml.operators.naive_bayes import fit_naive_bayes, predict_naive_bayes
 from wideml.plans.conn_holdout import typed_records
 from wideml.plans.tables import CONN_RECORDS, table_path
-from wideml.session import scratch_path
+from wideml.session import fingerprint, persisted, scratch_path, state_path
 from wideml.sources import connections as conn
 
 TYPED_SCHEMA = (
@@ -60,60 +57,57 @@ def _file_stream(spark: SparkSession, reader, source: str) -> DataFrame:
     return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
 
 
-def _seen_ids(spark: SparkSession, typed_sink: str, quarantine_sink: str, before: int):
-    parts = []
-    for sink in (typed_sink, quarantine_sink):
-        if _exists(spark, sink):
-            # Declared, because a stop in the first write leaves no file to infer it from.
-            ids = spark.read.schema(f"{conn.KEY} bigint, batch int").parquet(sink).filter(F.col("batch") < before).select(conn.KEY)
-            parts.append(ids)
-    if not parts:
-        return None
-    seen = parts[0]
-    for p in parts[1:]:
-        seen = seen.unionByName(p)
-    return seen
+def _last_batch(spark: SparkSession, log: str) -> int | None:
+    """The newest batch in the log."""
+    return spark.read.schema("batch int").parquet(log).agg(F.max("batch")).first()[0] if _exists(spark, log) else None
+
+
+def _settle(spark: SparkSession, log: str, typed_sink: str, quarantine_sink: str) -> None:
+    """Write both sinks from the log, unless they already hold all of it."""
+    settled = f"{log}-settled/batch={_last_batch(spark, log)}"
+    if _exists(spark, settled):
+        return
+    deliveries = spark.read.schema(conn.RAW_SCHEMA).parquet(log) if _exists(spark, log) else spark.createDataFrame([], conn.RAW_SCHEMA)
+    with persisted(conn.validated(conn.kept_deliveries(deliveries))) as checked:
+        conn.typed_from_validated(checked).write.mode("overwrite").parquet(typed_sink)
+        conn.quarantine_from_validated(checked).write.mode("overwrite").parquet(quarantine_sink)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(settled)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
 
 
 def validate_stream(spark: SparkSession, source: str, typed_sink: str, quarantine_sink: str,
                     checkpoint: str, max_files_per_trigger: int | None = None):
-    """Start (and run until the source is drained) the validating stream."""
+    """Run the validating stream until the source is drained, then settle the sinks.
+
+    Progress is kept in ``checkpoint`` and the log beside it. A later call with
+    the same folders goes on from there, also after a stop at any point.
+    """
+    log = f"{checkpoint}-deliveries"
     reader = spark.readStream.schema(conn.RAW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = _file_stream(spark, reader, source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        kept = conn.kept_deliveries(batch)
-        seen = _seen_ids(spark, typed_sink, quarantine_sink, batch_id)
-        if seen is not None:
-            kept = kept.join(seen, on=conn.KEY, how="left_anti")
-        checked = conn.validated(kept).persist()
-        try:
-            conn.typed_from_validated(checked).write.mode("overwrite").parquet(
-                f"{typed_sink}/batch={batch_id}")
-            conn.quarantine_from_validated(checked).write.mode("overwrite").parquet(
-                f"{quarantine_sink}/batch={batch_id}")
-        finally:
-            checked.unpersist()
-
-    query = (raw.writeStream.foreachBatch(write_batch)
+        conn.kept_deliveries(batch).write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+
+    query = (_file_stream(spark, reader, source).writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    _settle(spark, log, typed_sink, quarantine_sink)
     return query
 
 
-def _folders(spark: SparkSession, name: str) -> dict[str, str]:
-    base = scratch_path(spark, name)
+def _folders(base: str) -> dict[str, str]:
     return {"base": base, "typed": f"{base}/typed", "quarantine": f"{base}/quarantine",
             "checkpoint": f"{base}/checkpoint"}
 
 
 def _validated_sinks(spark: SparkSession, tables: str) -> dict[str, str]:
-    folders = _folders(spark, "conn-stream")
-    validate_stream(spark, table_path(tables, CONN_RECORDS), folders["typed"],
-                    folders["quarantine"], folders["checkpoint"])
+    """Stream the records of ``tables``; an interrupted run over the same files is continued."""
+    source = table_path(tables, CONN_RECORDS)
+    folders = _folders(state_path(spark, f"conn-stream-{fingerprint(spark, [source])}"))
+    validate_stream(spark, source, folders["typed"], folders["quarantine"], folders["checkpoint"])
     return folders
 
 
@@ -131,7 +125,7 @@ def stream_quarantine(spark: SparkSession, tables: str) -> DataFrame:
 
 def _aggregate_stream(spark: SparkSession, typed_sink: str, aggregate, name: str) -> DataFrame:
     """Run a stateful aggregation over the valid sink; return its final table."""
-    folders = _folders(spark, name)
+    folders = _folders(scratch_path(spark, name))
     out = f"{folders['base']}/result"
     source = spark.readStream.schema(TYPED_SCHEMA).parquet(typed_sink)
 
@@ -184,7 +178,7 @@ def stream_scoring(spark: SparkSession, tables: str,
         ["_m"], "class_index", conn.FEATURES, len(classes))
     names = F.array(*[F.lit(c) for c in classes])
     folders = _validated_sinks(spark, tables)
-    scored_folders = _folders(spark, "conn-scoring")
+    scored_folders = _folders(scratch_path(spark, "conn-scoring"))
     source = spark.readStream.schema(TYPED_SCHEMA).parquet(folders["typed"])
     scored = predict_naive_bayes(
         source.filter(F.col("event_ts") >= F.lit(cutoff)).withColumn("_m", F.lit(0)), model
