@@ -110,3 +110,11 @@ def test_a_fit_without_an_end_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(batched_logistic, "MAX_PASSES", 2)
     with pytest.raises(RuntimeError, match="did not converge"):
         fit_logistic_batch(df, [LogitSpec(key=(1,), target="y", features=("a", "b", "c"))], "id")
+
+
+@pytest.mark.parametrize("penalty", ["none", "l2", "l1"])
+def test_one_class_needs_no_pass(spark, monkeypatch, penalty):
+    monkeypatch.setattr(batched_logistic, "MAX_PASSES", 1)
+    df = spark.createDataFrame([(k, float(k), 1) for k in range(9)], "id bigint, a double, y int")
+    fit = fit_logistic_batch(df, [LogitSpec(key=(1,), target="y", features=("a",), penalty=penalty, reg=0.1)], "id")[0]
+    assert fit.separable and fit.coefficients.tolist() == [0.0] and fit.intercept == pytest.approx(np.log(19))

@@ -22,7 +22,8 @@ quadratic model, batched over models.
 The likelihood of separable data has no maximum: it grows without end along
 some direction. Each pass looks for such a direction. A model that has one is
 marked ``separable`` and gets the ridge penalty ``VANISHING``, whose optimum is
-finite, unique and close to the limit that ever smaller penalties lead to.
+finite, unique and close to the limit that ever smaller penalties lead to. If
+all rows are of one class, the model is an intercept that says so.
 
 Row membership: a model trains on all rows, or the train part of a keyed split
 (``seed``), optionally without one cross-validation fold.
@@ -169,8 +170,8 @@ def _pass(prepared: DataFrame, slots: int, specs: dict[int, LogitSpec],
 
 
 def _moments(m: int, x: np.ndarray, y: np.ndarray) -> _Sums:
-    """Row count, feature sums and sums of squares."""
-    return _Sums(float(len(x)), 0.0, x.sum(axis=0), (x * x).sum(axis=0), np.zeros(0))
+    """Row count, cases (as the loss), feature sums and sums of squares."""
+    return _Sums(float(len(x)), float(y.sum()), x.sum(axis=0), (x * x).sum(axis=0), np.zeros(0))
 
 
 @dataclass
@@ -307,6 +308,9 @@ def _fit(prepared: DataFrame, slots: int, specs: list[LogitSpec], tol: float) ->
         scale = np.sqrt(np.maximum((q - n * mean * mean) / max(n - 1, 1), 0.0))
         scale[scale < 1e-12 * np.maximum(1.0, np.abs(mean))] = 0.0
         states[m] = _State(mean, scale, spec.penalty, spec.reg, np.zeros(width + 1), np.zeros(width + 1), done=n == 0)
+        if n and moments[m].loss in (0, n):  # no penalty holds the intercept of a single class
+            states[m].weights[0] = np.log((moments[m].loss + 0.5) / (n - moments[m].loss + 0.5))
+            states[m].separable = states[m].done = True
     for _ in range(MAX_PASSES):
         active = {m: s for m, s in states.items() if not s.done}
         if not active:

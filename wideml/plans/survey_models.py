@@ -3,8 +3,8 @@
 Each (target, seed) pair is one experiment cell. Rather than looping over the
 cells, the plans fit them together:
 
-* naive Bayes: rows are exploded over (target, seed) and one partial
-  aggregation yields every model (see :mod:`wideml.operators.naive_bayes`);
+* naive Bayes: the sums of every model come from one cross-product matrix for
+  each seed (see :mod:`wideml.plans.comparison`);
 * logistic regression (plain, ridge, lasso, on principal components, inside
   cross-validation): one batched Newton fit for all cells
   (:mod:`wideml.operators.batched_logistic`);
@@ -37,7 +37,9 @@ from wideml.plans.comparison import (
     compare_classifiers,
     forest_cells,
     mean_over_seeds,
-    naive_bayes_scores,
+    naive_bayes_fits,
+    scored_cells,
+    training_moments,
 )
 from wideml.plans.tables import STUDY_SEEDS, SURVEY_ITEMS, SURVEY_RESPONSES, table_path
 from wideml.session import checkpoint_dir, fingerprint, persisted, state_path
@@ -119,9 +121,12 @@ def target_prevalence(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _nb_scored(typed: DataFrame, seeds) -> DataFrame:
-    """Every row scored by every cell's model; adds ``is_train``, ``score``, ``prediction``."""
+    """Every row scored by every cell's model; ``target, seed, key, y, is_train, score, prediction``."""
     study = Study(KEY, tuple(sv.TARGETS), sv.reduced_features)
-    return naive_bayes_scores(typed, study, study.cells(seeds))[0]
+    cells = study.cells(seeds)
+    names = F.array(*(F.struct(F.lit(t).alias("target"), F.lit(s).cast("bigint").alias("seed")) for t, s in cells))
+    scored = scored_cells(typed, naive_bayes_fits(typed, study, cells), KEY)
+    return scored.withColumn("cell", names[F.col("cell")]).select("cell.*", "key", "y", "is_train", "score", "prediction")
 
 
 def naive_bayes_predictions(spark: SparkSession, tables: str) -> DataFrame:
@@ -129,8 +134,7 @@ def naive_bayes_predictions(spark: SparkSession, tables: str) -> DataFrame:
     typed = typed_rows(spark, tables, materialize=True)
     scored = _nb_scored(typed, seeds_of(spark, tables))
     return scored.filter(~F.col("is_train")).select(
-        "target", "seed", KEY, F.col("y").alias("actual"),
-        "prediction", "score")
+        "target", "seed", F.col("key").alias(KEY), F.col("y").alias("actual"), "prediction", "score")
 
 
 def naive_bayes_auc(spark: SparkSession, tables: str) -> DataFrame:
@@ -480,16 +484,13 @@ def pca_projection(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
 
 def _pca_specs(typed, seeds, ks):
     """Per (target, seed, k): logistic on the top k components of training rows."""
-    train_rows = typed.select("*", F.explode(
-        F.array(*[F.when(is_train(F.lit(s), F.col(KEY)), F.lit(s)) for s in seeds])
-    ).alias("_train_seed")).filter(F.col("_train_seed").isNotNull())
-    mom = moments_by_group(train_rows, sv.COLUMNS, "_train_seed")
+    mom = training_moments(typed, KEY, sv.COLUMNS, seeds)
     specs = []
     for t in sv.TARGETS:
         feats = sv.reduced_features(t)
         idx = [sv.COLUMNS.index(f) for f in feats]
         for s in seeds:
-            cov = mom[str(s)].covariance()[np.ix_(idx, idx)]
+            cov = mom[s].covariance()[np.ix_(idx, idx)]
             _, vectors = principal_components(cov)
             for k in ks:
                 if k > len(feats):
