@@ -118,3 +118,13 @@ def test_one_class_needs_no_pass(spark, monkeypatch, penalty):
     df = spark.createDataFrame([(k, float(k), 1) for k in range(9)], "id bigint, a double, y int")
     fit = fit_logistic_batch(df, [LogitSpec(key=(1,), target="y", features=("a",), penalty=penalty, reg=0.1)], "id")[0]
     assert fit.separable and fit.coefficients.tolist() == [0.0] and fit.intercept == pytest.approx(np.log(19))
+
+
+@pytest.mark.parametrize("penalty", ["l2", "l1"])
+def test_a_neighbours_weights_save_passes(spark, penalty):
+    df, _, _ = _data(spark)
+    strong, weak = (LogitSpec(key=(1,), target="y", features=("a", "b", "c"), penalty=penalty, reg=reg) for reg in (0.012, 0.01))
+    cold = fit_logistic_batch(df, [weak], "id")[0]
+    warm = fit_logistic_batch(df, [weak], "id", start=fit_logistic_batch(df, [strong], "id"))[0]
+    assert warm.iterations < cold.iterations
+    assert np.allclose([warm.intercept, *warm.coefficients], [cold.intercept, *cold.coefficients], atol=1e-8)

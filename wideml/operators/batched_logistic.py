@@ -135,7 +135,7 @@ class _Sums:
         return _Sums(self.n + other.n, self.loss + other.loss, self.vec + other.vec, self.mat + other.mat, np.maximum(self.edge, other.edge))
 
     def row(self, model: int, slot: int) -> tuple:
-        return model, slot, self.n, self.loss, self.vec.tolist(), self.mat.ravel().tolist(), self.edge.tolist()
+        return model, slot, self.n, self.loss, self.vec.tolist(), self.mat.tolist(), self.edge.tolist()
 
 
 def _pass(prepared: DataFrame, slots: int, specs: dict[int, LogitSpec],
@@ -174,6 +174,17 @@ def _moments(m: int, x: np.ndarray, y: np.ndarray) -> _Sums:
     return _Sums(float(len(x)), float(y.sum()), x.sum(axis=0), (x * x).sum(axis=0), np.zeros(0))
 
 
+def _packed(symmetric: np.ndarray) -> np.ndarray:
+    """The upper half of a symmetric matrix, row by row."""
+    return symmetric[np.triu_indices(len(symmetric))]
+
+
+def _unpacked(half: np.ndarray, width: int) -> np.ndarray:
+    out = np.zeros((width, width))
+    out[np.triu_indices(width)] = half
+    return out + np.triu(out, 1).T
+
+
 @dataclass
 class _State:
     """Where the fit of one model stands; weights are those of standardised features, intercept first."""
@@ -196,7 +207,7 @@ class _State:
         eta, side = z @ self.weights, 2 * y - 1
         p = 1.0 / (1.0 + np.exp(-eta))
         along = side * (z @ self.step)
-        return _Sums(float(len(z)), float(np.sum(np.logaddexp(0.0, eta) - y * eta)), z.T @ (p - y), (z * (p * (1.0 - p))[:, None]).T @ z,
+        return _Sums(float(len(z)), float(np.sum(np.logaddexp(0.0, eta) - y * eta)), z.T @ (p - y), _packed((z * (p * (1.0 - p))[:, None]).T @ z),
                      np.array([along.max(), (-along).max(), (-side * eta).max()]))
 
     def penalised(self, loss: float) -> float:
@@ -257,10 +268,12 @@ def _l1_steps(hs, gs, ws, regs, free, sweeps=500, tol=1e-13):
     return delta
 
 
-def fit_logistic_batch(df: DataFrame, specs: Sequence[LogitSpec], key_col: str, tol: float = 1e-10) -> list[LogitFit]:
+def fit_logistic_batch(df: DataFrame, specs: Sequence[LogitSpec], key_col: str, tol: float = 1e-10,
+                       start: Sequence[LogitFit] | None = None) -> list[LogitFit]:
     """Fit every model of ``specs`` over ``df``; results in ``specs`` order.
 
-    ``df`` is read twice, so persist it if that is costly. Raises if a fit
+    ``start`` may hold fits of similar models, in the same order, whose weights
+    the search begins with. ``df`` is read twice, so persist it if that is costly. Raises if a fit
     doesn't converge.
     """
     specs = list(specs)
@@ -269,7 +282,7 @@ def fit_logistic_batch(df: DataFrame, specs: Sequence[LogitSpec], key_col: str,
     columns = sorted({c for s in specs for c in (*s.features, s.target)})
     parts = max(df.sparkSession.sparkContext.defaultParallelism, df.count() // PARTITION_ROWS)
     with persisted(_prepare(df, specs, key_col, columns).repartition(parts, key_col)) as prepared:
-        return _fit(prepared, -(-parts // FAN_IN), specs, tol)
+        return _fit(prepared, -(-parts // FAN_IN), specs, tol, start)
 
 
 def _newton_step(state: _State, sums: _Sums, free: np.ndarray) -> np.ndarray:
@@ -277,7 +290,7 @@ def _newton_step(state: _State, sums: _Sums, free: np.ndarray) -> np.ndarray:
     reg = np.zeros(len(free))
     if state.penalty == "l2":
         reg[1:] = state.reg
-    a = (sums.mat.reshape(len(free), -1) / sums.n + np.diag(reg))[np.ix_(free, free)] + 1e-12 * np.eye(int(free.sum()))
+    a = (_unpacked(sums.mat, len(free)) / sums.n + np.diag(reg))[np.ix_(free, free)] + 1e-12 * np.eye(int(free.sum()))
     b = (sums.vec / sums.n + reg * state.weights)[free]
     step = np.zeros(len(free))
     try:
@@ -293,12 +306,12 @@ def _lasso_steps(states: list[_State], sums: list[_Sums], free: list[np.ndarray]
     hs, gs, ws, fr = np.zeros((count, width, width)), np.zeros((count, width)), np.zeros((count, width)), np.zeros((count, width), dtype=bool)
     for i, (state, part, own) in enumerate(zip(states, sums, free)):
         d = len(own)
-        hs[i, :d, :d], gs[i, :d], ws[i, :d], fr[i, :d] = part.mat.reshape(d, d) / part.n, part.vec / part.n, state.weights, own
+        hs[i, :d, :d], gs[i, :d], ws[i, :d], fr[i, :d] = _unpacked(part.mat, d) / part.n, part.vec / part.n, state.weights, own
     steps = _l1_steps(hs, gs, ws, np.array([s.reg for s in states]), fr)
     return [step[: len(own)] for step, own in zip(steps, free)]
 
 
-def _fit(prepared: DataFrame, slots: int, specs: list[LogitSpec], tol: float) -> list[LogitFit]:
+def _fit(prepared: DataFrame, slots: int, specs: list[LogitSpec], tol: float, start: Sequence[LogitFit] | None) -> list[LogitFit]:
     moments = _pass(prepared, slots, dict(enumerate(specs)), _moments)
     states = {}
     for m, spec in enumerate(specs):
@@ -308,7 +321,10 @@ def _fit(prepared: DataFrame, slots: int, specs: list[LogitSpec], tol: float) ->
         scale = np.sqrt(np.maximum((q - n * mean * mean) / max(n - 1, 1), 0.0))
         scale[scale < 1e-12 * np.maximum(1.0, np.abs(mean))] = 0.0
         states[m] = _State(mean, scale, spec.penalty, spec.reg, np.zeros(width + 1), np.zeros(width + 1), done=n == 0)
+        if start:
+            states[m].weights = np.append(start[m].intercept + start[m].coefficients @ mean, start[m].coefficients * scale)
         if n and moments[m].loss in (0, n):  # no penalty holds the intercept of a single class
+            states[m].weights = np.zeros(width + 1)
             states[m].weights[0] = np.log((moments[m].loss + 0.5) / (n - moments[m].loss + 0.5))
             states[m].separable = states[m].done = True
     for _ in range(MAX_PASSES):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wideml.operators.classifiers import classify, fit_named
 from wideml.plans.conn_holdout import prepared, typed_records
 from wideml.plans.unlabelled import CANDIDATES
-from wideml.session import persisted
+from wideml.session import persisted, written
 from wideml.sources import connections as conn
 
 BACKTEST_SCHEMA = (
@@ -58,5 +58,6 @@ def backtest(df: DataFrame, period: str, key: str, label: str, features: Sequenc
 
 def weekly_backtest(spark: SparkSession, tables: str) -> DataFrame:
     """How connection classifiers do on the week after the traffic that they learned from."""
-    with persisted(typed_records(spark, tables).withColumn("week", week_start(F.col("event_ts")))) as typed:
-        return backtest(typed, "week", conn.KEY, conn.LABEL, conn.FEATURES).withColumnRenamed("period", "week_start")
+    # Written, so that the plans of the many fits don't hold that of the validation.
+    typed = written(typed_records(spark, tables).withColumn("week", week_start(F.col("event_ts"))), "backtest")
+    return backtest(typed, "week", conn.KEY, conn.LABEL, conn.FEATURES).withColumnRenamed("period", "week_start")

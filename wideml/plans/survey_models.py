@@ -352,20 +352,24 @@ def covariate_ablation(spark: SparkSession, tables: str) -> DataFrame:
         rows, "target string, seed bigint, auc_full double, auc_reduced double, auc_gain double")
 
 
-def _cv_specs(seeds, penalty):
-    return [LogitSpec(key=(t, s, lam, f), target=t, features=tuple(sv.reduced_features(t)),
-                      seed=s, exclude_fold=f, penalty=penalty, reg=lam)
-            for t in sv.TARGETS for s in seeds for lam in PENALTY_GRID for f in range(FOLDS)]
+def _cv_grid(typed, seeds, penalty) -> dict[tuple, list]:
+    """Fold AUCs by target, seed and penalty strength.
 
-
-def _cv_grid(typed, seeds, penalty):
-    specs = _cv_specs(seeds, penalty)
-    fits = fit_logistic_batch(typed, specs, KEY)
+    The strengths are fitted from the strongest on, each from the weights of
+    the one before.
+    """
+    fits: list[LogitFit] = []
+    last = None
+    for lam in sorted(PENALTY_GRID, reverse=True):
+        specs = [LogitSpec(key=(t, s, lam), target=t, features=tuple(sv.reduced_features(t)),
+                           seed=s, exclude_fold=f, penalty=penalty, reg=lam)
+                 for t in sv.TARGETS for s in seeds for f in range(FOLDS)]
+        last = fit_logistic_batch(typed, specs, KEY, start=last)
+        fits += last
     auc = _auc_of(fits, typed, ("fold",))
-    grid = {}
-    for m, spec in enumerate(specs):
-        t, s, lam, _ = spec.key
-        grid.setdefault((t, s, lam), []).append(auc.get((m, "fold")))
+    grid: dict[tuple, list] = {}
+    for m, fit in enumerate(fits):
+        grid.setdefault(fit.spec.key, []).append(auc.get((m, "fold")))
     return grid
 
 
