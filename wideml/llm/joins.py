@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wideml.session import scratch_path
 
+# Bits in the table of likely members (8 MB), and how many of them Spark's bitmap functions put in a row.
+MARKS = 1 << 26
+MARKS_IN_ROW = 1 << 15
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
@@ -33,6 +41,29 @@ def join_hot(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -
     return left.join(right, [key, "_spread"], how).drop("_spread")
 
 
+def likely_members(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Drop ``rows`` whose ``key`` isn't among ``members``, before a join that shuffles what is left.
+
+    The keys are marked in a bit table of ``MARKS`` bits, which every task gets,
+    so a few other rows stay, and more of them the fuller the table is. No row
+    with a key in ``members`` is ever lost. Rows without a key go.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(MARKS))
+    marks = members.select(F.floor(place / MARKS_IN_ROW).cast("int").alias("part"), (place % MARKS_IN_ROW).alias("bit"))
+    table = np.zeros((MARKS // MARKS_IN_ROW, MARKS_IN_ROW // 8), np.uint8)
+    for part, bits in marks.groupBy("part").agg(F.bitmap_construct_agg("bit")).collect():
+        table[part] = np.frombuffer(bits, np.uint8)
+    shared, columns = rows.sparkSession.sparkContext.broadcast(table), rows.columns
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("_place").to_numpy(zero_copy_only=False)
+            found = shared.value.ravel()[at >> 3] >> (at & 7).astype(np.uint8) & 1
+            yield batch.filter(pa.array(found.astype(bool))).select(columns)
+
+    return rows.where(F.col(key).isNotNull()).withColumn("_place", place).mapInArrow(marked, rows.schema)
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (``a``, ``b``; any order, repeats allowed).
 

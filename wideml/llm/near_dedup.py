@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wideml.llm.hashing import chunks, hash_words, mix
-from wideml.llm.joins import components, join_hot, stored
+from wideml.llm.joins import components, join_hot, likely_members, stored
 
 MINIMA = 256
 BANDS = 60
@@ -163,10 +163,9 @@ def links_within(docs: DataFrame, neighbourhoods: DataFrame, words: int, percent
     sizes = neighbourhoods.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     other = F.explode(F.expr("CASE WHEN blocks = 1 THEN array(0) ELSE array_remove(sequence(0, blocks - 1), own) END"))
-    placed = (
+    placed = stored(
         join_hot(neighbourhoods, sizes, "component").withColumn("own", own)
-        .select(F.col("id").alias("doc_id"), "component", "blocks", "own")
-    )
+        .select(F.col("id").alias("doc_id"), "component", "blocks", "own"), "placed")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -182,7 +181,7 @@ def links_within(docs: DataFrame, neighbourhoods: DataFrame, words: int, percent
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     schema = "doc_id long, component long, blocks int, own int, shingles array<long>"
     return (
-        texts.join(placed, "doc_id").mapInArrow(sets, schema).withColumn("other", other)
+        likely_members(texts, placed, "doc_id").join(placed, "doc_id").mapInArrow(sets, schema).withColumn("other", other)
         .groupBy("component", F.least("own", "other"), F.greatest("own", "other")).applyInPandas(confirm, "a long, b long")
     )
 
