@@ -9,7 +9,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wideml.operators.classifiers import classify, fit_named
+from wideml.operators.classifiers import classify, fit_logistic_named, fit_named, logistic
+from wideml.operators.label_index import class_names, label_index
 from wideml.plans.conn_holdout import prepared, typed_records
 from wideml.plans.unlabelled import CANDIDATES
 from wideml.session import persisted, written
@@ -38,18 +39,21 @@ def backtest(df: DataFrame, period: str, key: str, label: str, features: Sequenc
 
     def one(case: tuple) -> tuple:
         start, name = case
-        data, classes = prepared(df.where(F.col(period) < F.lit(start)), key, label, features)
+        past = df.where((F.col(period) < F.lit(start)) & F.col(label).isNotNull())
         test = df.where(F.col(period) == F.lit(start))
-        with persisted(data):
-            seen = data.count()
-            if len(classes) > 1:
+        classes = class_names(label_index(past, label))
+        if len(classes) < 2:  # nothing to learn
+            guessed = test.select(label, F.lit(classes[0]).alias("prediction"))
+        elif candidates[name] is logistic:
+            guessed = classify(fit_logistic_named(past, key, label, features, classes), test, [label])
+        else:
+            data, _ = prepared(past, key, label, features)
+            with persisted(data):
                 guessed = classify(fit_named(data, features, classes, candidates[name]), test, [label])
-            else:  # nothing to learn
-                guessed = test.select(label, F.lit(classes[0]).alias("prediction"))
-            known = F.col(label).isin(classes)
-            result = guessed.agg(F.count("*"), F.count_if(~known), F.avg((F.col("prediction") == F.col(label)).cast("int")),
-                                 F.avg((F.col(label) == classes[0]).cast("int"))).first()
-        return start, name, seen, *result
+        known = F.col(label).isin(classes)
+        result = guessed.agg(F.count("*"), F.count_if(~known), F.avg((F.col("prediction") == F.col(label)).cast("int")),
+                             F.avg((F.col(label) == classes[0]).cast("int"))).first()
+        return start, name, past.count(), *result
 
     with ThreadPoolExecutor(parallel) as pool:
         rows = list(pool.map(one, product(periods[1:], candidates)))
