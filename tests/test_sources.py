@@ -69,3 +69,12 @@ def test_survey_validation_against_codebook(spark, tables):
     assert (q[2]["reason"], q[2]["bad_column"], q[2]["bad_value"]) == ("missing", "age_years", None)
     assert (q[4]["reason"], q[4]["bad_column"], q[4]["bad_value"]) == ("out_of_range", "sex", 5)
     assert (q[5]["reason"], q[5]["bad_column"]) == ("out_of_range", "anx")
+
+
+def test_large_tables_are_sorted_in_more_tasks(spark, tables, monkeypatch):
+    raw = conn.read_conn_records(spark, f"{tables}/conn_records.parquet")
+    usual = conn.kept_deliveries(raw)
+    monkeypatch.setattr(conn, "TASK_ROWS", 100)
+    many = conn.kept_deliveries(raw)
+    assert many.rdd.getNumPartitions() == -(-raw.count() // 100) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(map(str, many.collect())) == sorted(map(str, usual.collect()))
