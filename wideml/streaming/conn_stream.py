@@ -24,7 +24,7 @@ from wideml.operators.label_index import class_names, label_index, with_class_in
 from wideml.operators.naive_bayes import fit_naive_bayes, predict_naive_bayes
 from wideml.plans.conn_holdout import typed_records
 from wideml.plans.tables import CONN_RECORDS, table_path
-from wideml.session import fingerprint, persisted, scratch_path, state_path
+from wideml.session import fingerprint, scratch_path, state_path, written
 from wideml.sources import connections as conn
 
 TYPED_SCHEMA = (
@@ -68,9 +68,10 @@ def _settle(spark: SparkSession, log: str, typed_sink: str, quarantine_sink: str
     if _exists(spark, settled):
         return
     deliveries = spark.read.schema(conn.RAW_SCHEMA).parquet(log) if _exists(spark, log) else spark.createDataFrame([], conn.RAW_SCHEMA)
-    with persisted(conn.validated(conn.kept_deliveries(deliveries))) as checked:
-        conn.typed_from_validated(checked).write.mode("overwrite").parquet(typed_sink)
-        conn.quarantine_from_validated(checked).write.mode("overwrite").parquet(quarantine_sink)
+    # Written as compact raw text: parsed rows with their texts would fill memory and spill.
+    checked = conn.validated(written(conn.kept_deliveries(deliveries), "kept"))
+    conn.typed_from_validated(checked).write.mode("overwrite").parquet(typed_sink)
+    conn.quarantine_from_validated(checked).write.mode("overwrite").parquet(quarantine_sink)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(settled)
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
 
