@@ -78,3 +78,16 @@ def test_large_tables_are_sorted_in_more_tasks(spark, tables, monkeypatch):
     many = conn.kept_deliveries(raw)
     assert many.rdd.getNumPartitions() == -(-raw.count() // 100) > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert sorted(map(str, many.collect())) == sorted(map(str, usual.collect()))
+
+
+def test_no_task_sorts_many_more_records_than_allowed(spark, monkeypatch):
+    """Whatever the session's shuffle partitions, which adaptive execution merges when they are small."""
+    monkeypatch.setattr(conn, "TASK_ROWS", 20)
+    raw = spark.createDataFrame([_raw_row(k, 1, "normal") for k in range(1000)], conn.RAW_SCHEMA)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        places = [r[0] for r in conn.kept_deliveries(raw).select(F.spark_partition_id()).collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(places) == 1000 and max(map(places.count, set(places))) < 60

@@ -83,11 +83,11 @@ def kept_deliveries(raw: DataFrame) -> DataFrame:
     tie-break columns (ascending, nulls first) keeps the first delivery:
     one shuffle on a near-unique key and one sort, and Spark's window group
     limit drops later deliveries before the shuffle where it can. A table too
-    large for the session's shuffle partitions gets more of them, so that the
-    sort of one task doesn't grow with the table.
+    large for one task a core gets partitions of its own number, which adaptive
+    execution doesn't merge, so that the sort of one task doesn't grow with the table.
     """
     parts = -(-raw.count() // TASK_ROWS)
-    if parts > int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+    if parts > raw.sparkSession.sparkContext.defaultParallelism:
         raw = raw.repartition(parts, KEY)
     order = Window.partitionBy(KEY).orderBy(
         *[F.asc_nulls_first(c) for c in ("received_ts", "label", *FEATURES, "src_host", "event_ts")]
