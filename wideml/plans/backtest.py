@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from itertools import product
+from collections import Counter
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wideml.operators.classifiers import classify, fit_logistic_named, fit_named, logistic
-from wideml.operators.label_index import class_names, label_index
+from wideml.operators.classifiers import CLASS, classify, fit_named, forest, logistic, tree
+from wideml.operators.passes import matrix, sums_of
+from wideml.operators.softmax import fit_softmax
+from wideml.operators.trees import TreeSpec, binned, bins_of, chances_of, fit_trees
 from wideml.plans.conn_holdout import prepared, typed_records
 from wideml.plans.unlabelled import CANDIDATES
-from wideml.session import persisted, written
+from wideml.session import literal_table, persisted, written
 from wideml.sources import connections as conn
 
+# The number of a row's period, from 0.
+_PERIOD = "_period"
+
 BACKTEST_SCHEMA = (
     "period date, model string, train_records bigint, test_records bigint, new_label_records bigint, accuracy double, baseline_accuracy double"
 )
@@ -27,37 +34,97 @@ def week_start(moment: Column) -> Column:
     return F.date_add(F.to_date(F.lit("1970-01-01")), (day - F.pmod(day - 3, F.lit(7))).cast("int"))  # day 3 was a Sunday
 
 
-def backtest(df: DataFrame, period: str, key: str, label: str, features: Sequence[str], candidates: dict = CANDIDATES, parallel: int = 4) -> DataFrame:
+@dataclass(frozen=True)
+class _Case:
+    """A tested period: the rows before it are marked by ``past``; ``own`` numbers their classes by falling frequency."""
+
+    period: object
+    past: str
+    own: str
+    classes: tuple[str, ...]
+
+
+def _right(rows: DataFrame, guess: Callable[[int, pa.RecordBatch], np.ndarray], labels: Sequence[str]) -> dict[int, int]:
+    """How many rows of each tested period its model predicts right; ``guess(k, batch)`` gives classes as column ``labels[k]`` numbers them."""
+    def measure(batch):
+        period, out = batch.column(_PERIOD).to_numpy(), {}
+        for k in np.unique(period[period > 0]) - 1:
+            own = batch.filter(pa.array(period == k + 1))
+            out[int(k)] = np.array([(guess(k, own) == own.column(labels[k]).to_numpy(zero_copy_only=False)).sum()])
+        return out
+
+    return {k: int(n[0]) for k, n in sums_of(rows, measure).items()}
+
+
+def _trees_right(rows: DataFrame, key: str, features: Sequence[str], cases: Sequence[_Case], many: bool) -> dict[int, int]:
+    table = binned(rows, key, features, [c.past for c in cases])
+    # Classes that a period's past lacks share one more number, which is never predicted.
+    specs = [TreeSpec(c.own, c.past, tuple(features), len(c.classes) + 1) for c in cases]
+    models, places = fit_trees(table, specs, many), [table.bins[c.past] for c in cases]
+    return _right(table.rows, lambda k, batch: chances_of(models[k], bins_of(batch, places[k])).argmax(axis=1), [c.own for c in cases])
+
+
+def _logistic_right(rows: DataFrame, key: str, features: Sequence[str], cases: Sequence[_Case], count: int) -> dict[int, int]:
+    # The longest past comes first: its rows set the scale of the search.
+    fits = fit_softmax(rows, key, features, CLASS, count, [c.past for c in reversed(cases)])[::-1]
+    return _right(rows, lambda k, batch: fits[k].margins(matrix(batch, features).T).argmax(axis=1), [CLASS] * len(cases))
+
+
+def _estimator_right(df: DataFrame, period: str, key: str, label: str, features: Sequence[str], cases: Sequence[_Case], make: Callable) -> dict[int, int]:
+    """The same for any Spark ML classifier, which is fitted one period after the other."""
+    out = {}
+    for k, case in enumerate(cases):
+        past, test = df.where((F.col(period) < F.lit(case.period)) & F.col(label).isNotNull()), df.where(F.col(period) == F.lit(case.period))
+        if len(case.classes) < 2:  # nothing to learn
+            out[k] = test.where(F.col(label) == case.classes[0]).count()
+            continue
+        data, _ = prepared(past, key, label, features)
+        with persisted(data):
+            out[k] = classify(fit_named(data, features, case.classes, make), test, [label]).where(F.col("prediction") == F.col(label)).count()
+    return out
+
+
+def backtest(df: DataFrame, period: str, key: str, label: str, features: Sequence[str], candidates: dict = CANDIDATES) -> DataFrame:
     """Test each candidate on every period but the first, trained on all earlier periods.
 
     Models know only the labels of their training rows. ``new_label_records``
     counts the test rows with another one; they can't be predicted and count as
     wrong. ``baseline_accuracy`` is that of always saying the commonest training
-    label. Persist ``df`` if it is costly.
+    label. The models of all periods are fitted together. Persist ``df`` if it is costly.
     """
-    periods = [r[0] for r in df.select(period).distinct().orderBy(period).collect()]
-
-    def one(case: tuple) -> tuple:
-        start, name = case
-        past = df.where((F.col(period) < F.lit(start)) & F.col(label).isNotNull())
-        test = df.where(F.col(period) == F.lit(start))
-        classes = class_names(label_index(past, label))
-        if len(classes) < 2:  # nothing to learn
-            guessed = test.select(label, F.lit(classes[0]).alias("prediction"))
-        elif candidates[name] is logistic:
-            guessed = classify(fit_logistic_named(past, key, label, features, classes), test, [label])
+    counts: dict = {}
+    for r in df.groupBy(F.col(period).alias("period"), F.col(label).alias("label")).count().collect():
+        counts.setdefault(r["period"], Counter())[r["label"]] = r["count"]
+    names = sorted({name for found in counts.values() for name in found if name is not None})
+    periods, cases, seen = sorted(counts), [], Counter()
+    for k, start in enumerate(periods):
+        if k:
+            cases.append(_Case(start, f"_past_{k}", f"_own_{k}", tuple(sorted((n for n in seen if n is not None), key=lambda n: (-seen[n], n)))))
+        seen.update(counts[start])
+    if not cases:
+        return df.sparkSession.createDataFrame([], BACKTEST_SCHEMA)
+    numbers = [(name, k, *(c.classes.index(name) if name in c.classes else len(c.classes) for c in cases)) for k, name in enumerate(names)]
+    lookup = literal_table(df.sparkSession, numbers, ", ".join([f"`{label}` string", f"{CLASS} int", *(f"{c.own} int" for c in cases)]))
+    place = sum(((F.col(period) >= F.lit(c.period)).cast("int") for c in cases), F.lit(0))
+    rows = written(df.join(lookup, label).select(
+        key, CLASS, *features, place.alias(_PERIOD), *(c.own for c in cases), *((F.col(period) < F.lit(c.period)).alias(c.past) for c in cases)), "periods")
+
+    out = []
+    for name, make in candidates.items():
+        if make is logistic:
+            right = _logistic_right(rows, key, features, cases, len(names))
+        elif make in (tree, forest):
+            right = _trees_right(rows, key, features, cases, make is forest)
         else:
-            data, _ = prepared(past, key, label, features)
-            with persisted(data):
-                guessed = classify(fit_named(data, features, classes, candidates[name]), test, [label])
-        known = F.col(label).isin(classes)
-        result = guessed.agg(F.count("*"), F.count_if(~known), F.avg((F.col("prediction") == F.col(label)).cast("int")),
-                             F.avg((F.col(label) == classes[0]).cast("int"))).first()
-        return start, name, past.count(), *result
-
-    with ThreadPoolExecutor(parallel) as pool:
-        rows = list(pool.map(one, product(periods[1:], candidates)))
-    return df.sparkSession.createDataFrame(rows, BACKTEST_SCHEMA)
+            right = _estimator_right(df, period, key, label, features, cases, make)
+        for k, case in enumerate(cases):
+            tested = counts[case.period]
+            known = sum(n for label_, n in tested.items() if label_ is not None)
+            out.append((
+                case.period, name, sum(n for p in periods[: k + 1] for label_, n in counts[p].items() if label_ is not None), sum(tested.values()),
+                sum(n for label_, n in tested.items() if label_ is not None and label_ not in case.classes),
+                right.get(k, 0) / known if known else None, tested[case.classes[0]] / known if known else None))
+    return df.sparkSession.createDataFrame(out, BACKTEST_SCHEMA)
 
 
 def weekly_backtest(spark: SparkSession, tables: str) -> DataFrame:
