@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from wideml.operators.classifiers import tree
+from wideml.operators.classifiers import logistic, tree
 from wideml.plans.backtest import backtest, week_start
 
 
@@ -33,3 +33,14 @@ def test_a_single_class_in_the_past(spark):
     rows = [(1, dt.date(2026, 3, 1), 0.0, "a"), (2, dt.date(2026, 3, 8), 0.0, "a"), (3, dt.date(2026, 3, 8), 1.0, "b")]
     got = backtest(spark.createDataFrame(rows, "id long, day date, x double, kind string"), "day", "id", "kind", ["x"], {"tree": tree}).first()
     assert (got.train_records, got.test_records, got.new_label_records, got.accuracy, got.baseline_accuracy) == (1, 2, 1, 0.5, 0.5)
+
+
+def test_later_rows_change_no_earlier_model(spark):
+    """Made up: the last period holds values a million times as large."""
+    days = [dt.date(2026, 3, d) for d in (1, 8, 15)]
+    rows = [(k, days[k % 2], float(k % 7), float(k % 5), "ab"[k % 7 + k % 5 > 5]) for k in range(120)]
+    later = [(1000 + k, days[2], 1e6 * (k % 9), 1e6 * (k % 4), "abc"[k % 3]) for k in range(60)]
+    schema, both = "id long, day date, x double, y double, kind string", {"tree": tree, "logistic": logistic}
+    alone, longer = (backtest(spark.createDataFrame(r, schema), "day", "id", "kind", ["x", "y"], both).where("period = '2026-03-08'").collect()
+                     for r in (rows, rows + later))
+    assert sorted(alone) == sorted(longer) and len(alone) == 2 and all(r.accuracy > 0.9 for r in alone)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wideml.operators.classifiers import CLASS, classify, fit_named, forest, logistic, tree
+from wideml.operators.classifiers import classify, fit_named, forest, logistic, tree
 from wideml.operators.passes import matrix, sums_of
-from wideml.operators.softmax import fit_softmax
+from wideml.operators.softmax import SoftmaxFit, fit_softmax
 from wideml.operators.trees import TreeSpec, binned, bins_of, chances_of, fit_trees
 from wideml.plans.conn_holdout import prepared, typed_records
 from wideml.plans.unlabelled import CANDIDATES
@@ -64,10 +65,14 @@ def _trees_right(rows: DataFrame, key: str, features: Sequence[str], cases: Sequ
     return _right(table.rows, lambda k, batch: chances_of(models[k], bins_of(batch, places[k])).argmax(axis=1), [c.own for c in cases])
 
 
-def _logistic_right(rows: DataFrame, key: str, features: Sequence[str], cases: Sequence[_Case], count: int) -> dict[int, int]:
-    # The longest past comes first: its rows set the scale of the search.
-    fits = fit_softmax(rows, key, features, CLASS, count, [c.past for c in reversed(cases)])[::-1]
-    return _right(rows, lambda k, batch: fits[k].margins(matrix(batch, features).T).argmax(axis=1), [CLASS] * len(cases))
+def _logistic_right(rows: DataFrame, key: str, features: Sequence[str], cases: Sequence[_Case]) -> dict[int, int]:
+    def fit(case: _Case) -> SoftmaxFit:
+        # Alone on its past: fits that share a table also share its scale, which later rows would influence.
+        return fit_softmax(rows.where(case.past), key, features, case.own, len(case.classes), [case.past])[0]
+
+    with ThreadPoolExecutor(4) as pool:
+        fits = list(pool.map(fit, cases))
+    return _right(rows, lambda k, batch: fits[k].margins(matrix(batch, features).T).argmax(axis=1), [c.own for c in cases])
 
 
 def _estimator_right(df: DataFrame, period: str, key: str, label: str, features: Sequence[str], cases: Sequence[_Case], make: Callable) -> dict[int, int]:
@@ -90,7 +95,7 @@ def backtest(df: DataFrame, period: str, key: str, label: str, features: Sequenc
     Models know only the labels of their training rows. ``new_label_records``
     counts the test rows with another one; they can't be predicted and count as
     wrong. ``baseline_accuracy`` is that of always saying the commonest training
-    label. The models of all periods are fitted together. Persist ``df`` if it is costly.
+    label. The trees of all periods grow together. Persist ``df`` if it is costly.
     """
     counts: dict = {}
     for r in df.groupBy(F.col(period).alias("period"), F.col(label).alias("label")).count().collect():
@@ -103,16 +108,16 @@ def backtest(df: DataFrame, period: str, key: str, label: str, features: Sequenc
         seen.update(counts[start])
     if not cases:
         return df.sparkSession.createDataFrame([], BACKTEST_SCHEMA)
-    numbers = [(name, k, *(c.classes.index(name) if name in c.classes else len(c.classes) for c in cases)) for k, name in enumerate(names)]
-    lookup = literal_table(df.sparkSession, numbers, ", ".join([f"`{label}` string", f"{CLASS} int", *(f"{c.own} int" for c in cases)]))
+    numbers = [(name, *(c.classes.index(name) if name in c.classes else len(c.classes) for c in cases)) for name in names]
+    lookup = literal_table(df.sparkSession, numbers, ", ".join([f"`{label}` string", *(f"{c.own} int" for c in cases)]))
     place = sum(((F.col(period) >= F.lit(c.period)).cast("int") for c in cases), F.lit(0))
     rows = written(df.join(lookup, label).select(
-        key, CLASS, *features, place.alias(_PERIOD), *(c.own for c in cases), *((F.col(period) < F.lit(c.period)).alias(c.past) for c in cases)), "periods")
+        key, *features, place.alias(_PERIOD), *(c.own for c in cases), *((F.col(period) < F.lit(c.period)).alias(c.past) for c in cases)), "periods")
 
     out = []
     for name, make in candidates.items():
         if make is logistic:
-            right = _logistic_right(rows, key, features, cases, len(names))
+            right = _logistic_right(rows, key, features, cases)
         elif make in (tree, forest):
             right = _trees_right(rows, key, features, cases, make is forest)
         else:
