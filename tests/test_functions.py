@@ -1,8 +1,10 @@
 import hashlib
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from wideml.functions.parse import parsed_double
+from wideml.functions.parse import parsed_double, parsed_numbers
 from wideml.functions.split import fold_of, hash_bucket, part_of
 
 
@@ -37,3 +39,12 @@ def test_hash_split_matches_md5_and_ignores_partitioning(spark):
             assert r["b"] == b
             assert r["p"] == ("train" if b < 7000 else "test")
             assert r["f"] == _bucket(f"fold:987:{r['k']}", 5)
+
+
+def test_arrays_of_texts_parse_like_columns(spark):
+    texts = ["abc", " 1.5 ", "", "NaN", "1d", "1,5", "0x1F", "+2", "\t0", "1e999", ".5", "5.", "-3.25e2", "Infinity", "1.0\n", "-", "٣", None, " 1.5 "]
+    df = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, x string")
+    expected = [r.v for r in df.select("k", parsed_double(F.col("x")).alias("v")).orderBy("k").collect()]
+    got = parsed_numbers(pa.array(texts))
+    assert [None if np.isnan(v) else v for v in got.tolist()] == expected
+    assert len(parsed_numbers(pa.array([], pa.string()))) == 0

@@ -69,9 +69,9 @@ def _settle(spark: SparkSession, log: str, typed_sink: str, quarantine_sink: str
         return
     deliveries = spark.read.schema(conn.RAW_SCHEMA).parquet(log) if _exists(spark, log) else spark.createDataFrame([], conn.RAW_SCHEMA)
     # Written as compact raw text: parsed rows with their texts would fill memory and spill.
-    checked = conn.validated(written(conn.kept_deliveries(deliveries), "kept"))
-    conn.typed_from_validated(checked).write.mode("overwrite").parquet(typed_sink)
-    conn.quarantine_from_validated(checked).write.mode("overwrite").parquet(quarantine_sink)
+    kept = written(conn.kept_deliveries(deliveries), "kept")
+    conn.typed_from_kept(kept).write.mode("overwrite").parquet(typed_sink)
+    conn.quarantine_from_kept(kept).write.mode("overwrite").parquet(quarantine_sink)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(settled)
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
 
