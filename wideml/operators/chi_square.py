@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,6 +73,22 @@ def chi2_p_value(statistic, dof):
     return F.pandas_udf(_p_values, "double")(statistic, dof)
 
 
+def value_counts(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """How often each value of each feature stands with each label: ``feature, value, cls, observed``.
+
+    Tasks count within their batches first, so that rows aren't copied for features.
+    """
+    def count(batches):
+        for batch in batches:
+            for f in features:
+                found = pa.table({"value": batch.column(f), "cls": batch.column(label)}).group_by(["value", "cls"], use_threads=False).aggregate([([], "count_all")])
+                yield from found.select(["value", "cls", "count_all"]).add_column(0, "feature", pa.repeat(f, len(found))).rename_columns(
+                    ["feature", "value", "cls", "observed"]).to_batches()
+
+    counts = rows.select(*features, label).mapInArrow(count, "feature string, value double, cls string, observed long")
+    return counts.groupBy("feature", "value", "cls").agg(F.sum("observed").alias("observed"))
+
+
 def chi_square_tests(counts: DataFrame, keys: Sequence[str], value: str = "value",
                      cls: str = "cls", observed: str = "observed") -> DataFrame:
     """Statistic, dof and p-value per test key.

@@ -15,11 +15,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wideml.operators.chi_square import chi_square_tests
+from wideml.operators.chi_square import chi_square_tests, value_counts
 from wideml.operators.moments import correlation_long, moments_by_group
 from wideml.plans.conn_holdout import typed_records
 from wideml.plans.survey_models import typed_rows
-from wideml.session import persisted
+from wideml.session import persisted, written
 from wideml.sources import connections as conn
 from wideml.sources import survey as sv
 
@@ -161,11 +161,8 @@ def survey_chi_square_ranking(spark: SparkSession, tables: str) -> DataFrame:
 def conn_chi_square_ranking(spark: SparkSession, tables: str) -> DataFrame:
     """Top ten connection features by chi-square test against the traffic class."""
     typed = typed_records(spark, tables)
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in conn.FEATURES
-    ])).alias("_p")
-    cells = typed.select(pairs, F.col("label").alias("cls")).groupBy(
-        "_p.feature", "_p.value", "cls").agg(F.count(F.lit(1)).alias("observed"))
+    # Written, because the test reads the counts several times.
+    cells = written(value_counts(typed, conn.FEATURES, conn.LABEL), "cells")
     tests = chi_square_tests(cells, ["feature"]).filter(F.col("_values") <= MAX_CATEGORIES)
     ranked = _chi_ranked(tests.withColumn("_g", F.lit(0)), ["_g"])
     return ranked.select(F.col("rank").cast("int"), "feature", "statistic", "dof", "p_value")
