@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from wideml.operators.chi_square import value_counts
+from wideml.operators.naive_bayes import fit_naive_bayes, predict_naive_bayes, predict_with_all
 
 
 def made_up_rows(spark):
@@ -22,3 +23,17 @@ def test_values_are_counted_across_tasks(spark):
         for f in ("a", "b"):
             expected[f, r[f], r.name] += 1
     assert got == expected
+
+
+def test_naive_bayes_without_copies_of_rows(spark):
+    rows = made_up_rows(spark)
+    copies = rows.select("*", F.explode("models").alias("model"))
+    usual = fit_naive_bayes(copies, ["model"], "cls", ["a", "b"], 3)
+    members = F.transform("models", lambda m: F.struct(m.alias("model")))
+    models = fit_naive_bayes(rows, ["model"], "cls", ["a", "b"], 3, members=members)
+    assert set(models.table) == set(usual.table) == {(0,), (1,), (2,)}
+    for key, parts in usual.table.items():
+        assert all(abs(p - q).max() < 1e-12 for p, q in zip(parts, models.table[key]))
+    everywhere = rows.select("*", F.explode(F.array(*map(F.lit, range(3)))).alias("model"))
+    expected = predict_naive_bayes(everywhere, models).select("model", "k", "nb_prediction")
+    assert sorted(predict_with_all(rows, models, ["k"]).collect()) == sorted(expected.collect())

@@ -23,10 +23,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wideml.operators.passes import matrix
 from wideml.session import literal_table
 
 
@@ -49,21 +51,29 @@ def fit_naive_bayes(
     num_classes: int,
     feature_mask: Callable[[tuple], Sequence[bool]] | None = None,
     smoothing: float = 1.0,
+    members: Column | None = None,
 ) -> NaiveBayesModels:
     """Fit one model per distinct key over the training rows given.
 
     ``feature_mask(key)`` may switch features off for a model (their weight
     becomes 0 and they count neither in ``d`` nor in ``S_c``). The fit fails
-    if any training feature that a model uses is negative.
+    if any training feature that a model uses is negative. With ``members``, an
+    array of structs of the keys, each row trains all models listed there; rows
+    with equal lists are added up first, so none is copied for its models.
     """
     key_cols = list(key_cols)
     features = list(features)
     d_all = len(features)
-    sums = train.groupBy(*key_cols, class_col).agg(
+    grouping = key_cols if members is None else [members.alias("_members")]
+    sums = train.groupBy(*grouping, class_col).agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.sum(F.col(f).cast("double")).alias(f"_s{j}") for j, f in enumerate(features)],
         *[F.min(F.col(f).cast("double")).alias(f"_m{j}") for j, f in enumerate(features)],
     )
+    if members is not None:
+        sums = sums.select(F.inline("_members").alias(*key_cols), *sums.columns[1:]).groupBy(*key_cols, class_col).agg(
+            F.sum("_n").alias("_n"), *[F.sum(f"_s{j}").alias(f"_s{j}") for j in range(d_all)],
+            *[F.min(f"_m{j}").alias(f"_m{j}") for j in range(d_all)])
     rows = sums.collect()  # models x classes rows
     grouped: dict[tuple, dict[int, tuple[int, np.ndarray, np.ndarray]]] = {}
     for r in rows:
@@ -99,7 +109,7 @@ def fit_naive_bayes(
     # (class, feature) weight, so that scoring is plain multiply-adds of
     # columns that whole-stage code generation compiles compactly.
     schema = T.StructType(
-        [train.schema[c] for c in key_cols]
+        [sums.schema[c] for c in key_cols]
         + [T.StructField(f"_lp{c}", T.DoubleType()) for c in range(num_classes)]
         + [T.StructField(f"_lw{c}_{j}", T.DoubleType())
            for c in range(num_classes) for j in range(d_all)]
@@ -139,3 +149,27 @@ def predict_naive_bayes(df: DataFrame, models: NaiveBayesModels,
         prediction_col,
         (F.array_position(F.col(raw_col), F.array_max(F.col(raw_col))) - 1).cast("int"),
     )
+
+
+def predict_with_all(df: DataFrame, models: NaiveBayesModels, keep: Sequence[str]) -> DataFrame:
+    """Every row scored by every model: the model's key, the columns ``keep`` and ``nb_prediction``.
+
+    Totals add up in the order of :func:`class_totals`, so predictions are the
+    same. Rows are read once for all models.
+    """
+    keep, features, table = list(keep), models.features, models.table
+    keys = [models.params.schema[c] for c in models.key_cols]
+    out = T.StructType([*keys, *[df.schema[c] for c in keep], T.StructField("nb_prediction", T.IntegerType())])
+    kinds = [pa.int32() if isinstance(k.dataType, T.IntegerType) else None for k in keys]
+
+    def score(batches):
+        for batch in batches:
+            x, others = matrix(batch, features), [batch.column(c) for c in keep]
+            for key, (prior, weight) in table.items():
+                totals = np.repeat(prior[:, None], batch.num_rows, axis=1)
+                for values, w in zip(x, weight.T):
+                    totals += w[:, None] * values
+                own = [pa.repeat(pa.scalar(k, kind), batch.num_rows) for k, kind in zip(key, kinds)]
+                yield pa.RecordBatch.from_arrays([*own, *others, pa.array(totals.argmax(axis=0).astype(np.int32))], out.names)
+
+    return df.select(*dict.fromkeys([*keep, *features])).mapInArrow(score, out)

@@ -5,9 +5,9 @@ Every run of the ``holdout`` study splits the valid records 70/30 by a hash of
 on the training part and scores both parts. Classes are indexed by falling
 frequency over all valid records.
 
-Naive Bayes runs fit together: rows are exploded over the runs inside one
-pipeline and a single partial aggregation yields every run's sufficient
-statistics, so ten runs cost one pass over the data, not ten. The trees and
+Naive Bayes runs fit together: rows that train the same runs are added up in a
+single partial aggregation, which yields every run's sufficient statistics, so
+ten runs cost one pass over the data, not ten, and so does scoring. The trees and
 forests of all runs grow together (see :mod:`wideml.operators.trees`), and so do
 their logistic regressions (see :mod:`wideml.operators.softmax`).
 """
@@ -29,7 +29,7 @@ from wideml.functions.split import is_train
 from wideml.operators import metrics
 from wideml.operators.classifiers import CLASS, FEATURES, assemble, forest, logistic, require_converged, tree
 from wideml.operators.label_index import class_names, label_index, with_class_index
-from wideml.operators.naive_bayes import fit_naive_bayes, predict_naive_bayes
+from wideml.operators.naive_bayes import fit_naive_bayes, predict_with_all
 from wideml.operators.scaler import scale_factors, scaled
 from wideml.operators.softmax import accuracies, fit_softmax
 from wideml.operators.trees import BinnedTable, Tree, TreeSpec, binned, fit_trees, leaf_counts, right_counts
@@ -93,16 +93,6 @@ def split_assignment(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def _expanded(indexed: DataFrame, runs: list[tuple[int, int]]) -> DataFrame:
-    """Rows exploded over runs with ``run``, ``seed`` and ``is_train``."""
-    return indexed.select("*", F.explode(runs_column(runs)).alias("_r")).select(
-        "*",
-        F.col("_r.run").alias("run"),
-        F.col("_r.seed").alias("seed"),
-        is_train(F.col("_r.seed"), F.col(conn.KEY)).alias("is_train"),
-    ).drop("_r")
-
-
 # --------------------------------------------------------------------------
 # Naive Bayes: exact, all runs in one pass
 
@@ -110,14 +100,15 @@ def _expanded(indexed: DataFrame, runs: list[tuple[int, int]]) -> DataFrame:
 def _naive_bayes_scored(typed: DataFrame, runs, classes, class_col="label"):
     """Every record scored by every run's model, with ``is_train``."""
     indexed = with_class_index(typed, classes, label_col=class_col)
-    expanded = _expanded(indexed, runs)
-    models = fit_naive_bayes(
-        expanded.filter("is_train"), ["run"], "class_index", conn.FEATURES, len(classes)
-    )
+    members = F.array_compact(F.array(*[
+        F.when(is_train(F.lit(seed), F.col(conn.KEY)), F.struct(F.lit(run).cast("int").alias("run"), F.lit(seed).cast("bigint").alias("seed")))
+        for run, seed in runs]))
+    models = fit_naive_bayes(indexed, ["run", "seed"], "class_index", conn.FEATURES, len(classes), members=members)
     names = F.array(*[F.lit(c) for c in classes])
-    return predict_naive_bayes(expanded, models).withColumn(
-        "prediction", F.element_at(names, F.col("nb_prediction") + 1)
-    )
+    scored = predict_with_all(indexed, models, [conn.KEY, class_col, "service", "class_index"])
+    return scored.withColumns({
+        "is_train": is_train(F.col("seed"), F.col(conn.KEY)),
+        "prediction": F.element_at(names, F.col("nb_prediction") + 1)})
 
 
 def naive_bayes_predictions(spark: SparkSession, tables: str) -> DataFrame:
