@@ -242,11 +242,11 @@ def repeated_holdout(
 
 
 def _with_marks(df: DataFrame, key: str, label: str, features: Sequence[str], runs: Sequence[tuple[int, int]]) -> tuple[DataFrame, list[str], dict[int, str]]:
-    """Rows written with a class number and a column for each seed that marks its training rows; the classes; those columns."""
+    """Rows with a class number and a column for each seed that marks its training rows; the classes; those columns."""
     classes = class_names(label_index(df, label))
     marks = {seed: f"_in_{k}" for k, seed in enumerate(dict.fromkeys(seed for _, seed in runs))}
-    rows = written(with_class_index(df, classes, label, CLASS).select(
-        key, CLASS, *features, *(is_train(F.lit(seed), F.col(key)).alias(mark) for seed, mark in marks.items())), "holdout")
+    rows = with_class_index(df, classes, label, CLASS).select(
+        key, CLASS, *features, *(is_train(F.lit(seed), F.col(key)).alias(mark) for seed, mark in marks.items()))
     return rows, classes, marks
 
 
@@ -257,6 +257,7 @@ def repeated_logistic_holdout(df: DataFrame, key: str, label: str, features: Seq
     with equal seeds have equal splits and share one model.
     """
     rows, classes, marks = _with_marks(df, key, label, features, runs)
+    rows = written(rows, "holdout")  # each step of the fits reads them again
     start = time.time()
     fits = fit_softmax(rows, key, features, CLASS, len(classes), list(marks.values()))
     found = dict(zip(marks, accuracies(rows, features, CLASS, list(marks.values()), fits)))
